@@ -47,74 +47,98 @@ REJECTION_RULES = (
 )
 
 
-def trip_facts(current: DataFrame) -> DataFrame:
-    """Every current row, parsed and cleaned, with all derived trip columns.
+def _first_broken_rule(started: Column, stopped: Column, start_id: Column, end_id: Column,
+                       coords: list[Column], duration: Column, bike: Column, user_type: Column,
+                       birth: Column, gender: Column, max_age: int) -> Column:
+    """The first rider-table rule broken by already parsed values, NULL when none is."""
+    coords_ok = F.lit(True)
+    for c in coords:
+        coords_ok = coords_ok & c.isNotNull()
+    checks = (
+        ("bad_start_time", started.isNull()),
+        ("bad_stop_time", stopped.isNull()),
+        ("missing_station", ~(start_id.isNotNull() & end_id.isNotNull() & coords_ok)),
+        ("missing_duration", duration.isNull()),
+        ("missing_bike", bike.isNull()),
+        ("missing_user_type", user_type.isNull()),
+        ("bad_birth_year", birth.isNull()),
+        ("bad_gender", ~F.coalesce(gender.isin(0, 1, 2), F.lit(False))),
+        ("age_out_of_range", rider_age(started, birth) >= max_age),
+    )
+    expr = None
+    for name, broken in checks:
+        expr = F.when(broken, F.lit(name)) if expr is None else expr.when(broken, F.lit(name))
+    return expr
+
+
+def rejection_reason(max_age: int = AGE_BANDS[-1][0]) -> Column:
+    """The first rider-table rule a raw current row breaks, NULL when it breaks none.
 
-    This is the superset that the location, wide and report frames select
-    from.  It keeps ``duration_s`` so that sums stay exact integers.
+    Works on raw landed columns.  A row passes only when all thirteen trip
+    columns are present (no NULL, no NaN, no empty station id), both times
+    and the birth year parse, gender is 0-2 and the age is under ``max_age``.
     """
-    started = parse_trip_time("starttime")
-    slat, slon, elat, elon = (nan_to_null(c) for c in ("start_lat", "start_lon", "end_lat", "end_lon"))
-    birth = parse_whole_number("birth_year", "int")
-    return current.select(
+    return _first_broken_rule(
+        parse_trip_time("starttime"), parse_trip_time("stoptime"),
+        clean_station_id("start_station_id"), clean_station_id("end_station_id"),
+        [nan_to_null(c) for c in ("start_lat", "start_lon", "end_lat", "end_lon")],
+        F.col("tripduration"), F.col("bikeid"), F.col("usertype"),
+        parse_whole_number("birth_year", "int"), F.col("gender"), max_age)
+
+
+def _facts_from_parsed(df: DataFrame, max_age: int) -> DataFrame:
+    """Derived trip columns from parsed base columns, plus the rider-table verdict."""
+    return df.select(
+        "source_month", "duration_s",
+        duration_minutes("duration_s").alias("duration_min"),
+        "started_at", "ended_at",
+        F.to_date("started_at").alias("trip_date"),
+        weekday_sunday1("started_at").alias("day"),
+        "start_station_id", "start_lat", "start_lon", "end_station_id", "end_lat", "end_lon",
+        haversine_miles("start_lat", "start_lon", "end_lat", "end_lon").alias("distance_mi"),
+        "bike_id", "user_type", "birth_year",
+        rider_age("started_at", "birth_year").cast("int").alias("age"),
+        "gender_code",
+        _first_broken_rule(
+            F.col("started_at"), F.col("ended_at"), F.col("start_station_id"), F.col("end_station_id"),
+            [F.col(c) for c in ("start_lat", "start_lon", "end_lat", "end_lon")],
+            F.col("duration_s"), F.col("bike_id"), F.col("user_type"), F.col("birth_year"),
+            F.col("gender_code"), max_age).alias("reason"),
+    )
+
+
+def trip_facts(current: DataFrame, max_age: int = AGE_BANDS[-1][0]) -> DataFrame:
+    """Every current landed row, parsed and cleaned, with all derived trip columns.
+
+    This is the superset that the rider, location, wide and report frames
+    select from.  It keeps ``duration_s`` so that sums stay exact integers,
+    and ``reason``, the first rider-table rule the row breaks.
+    """
+    parsed = current.select(
         source_month_of_file("source_file").alias("source_month"),
         F.col("tripduration").alias("duration_s"),
-        duration_minutes("tripduration").alias("duration_min"),
-        started.alias("started_at"),
+        parse_trip_time("starttime").alias("started_at"),
         parse_trip_time("stoptime").alias("ended_at"),
-        F.to_date(started).alias("trip_date"),
-        weekday_sunday1(started).alias("day"),
         clean_station_id("start_station_id").alias("start_station_id"),
-        slat.alias("start_lat"), slon.alias("start_lon"),
+        nan_to_null("start_lat").alias("start_lat"), nan_to_null("start_lon").alias("start_lon"),
         clean_station_id("end_station_id").alias("end_station_id"),
-        elat.alias("end_lat"), elon.alias("end_lon"),
-        haversine_miles(slat, slon, elat, elon).alias("distance_mi"),
+        nan_to_null("end_lat").alias("end_lat"), nan_to_null("end_lon").alias("end_lon"),
         F.col("bikeid").alias("bike_id"),
         F.col("usertype").alias("user_type"),
-        birth.alias("birth_year"),
-        rider_age(started, birth).cast("int").alias("age"),
+        parse_whole_number("birth_year", "int").alias("birth_year"),
         F.col("gender").alias("gender_code"),
     )
+    return _facts_from_parsed(parsed, max_age)
 
 
-def rejection_reason(max_age: int = AGE_BANDS[-1][0]) -> Column:
-    """The first rider-table rule a raw current row breaks, NULL when it breaks none.
-
-    Works on raw landed columns.  A row passes only when all thirteen trip
-    columns are present (no NULL, no NaN, no empty station id), both times
-    and the birth year parse, gender is 0-2 and the age is under ``max_age``.
-    """
-    started = parse_trip_time("starttime")
-    stopped = parse_trip_time("stoptime")
-    coords_ok = F.lit(True)
-    for c in ("start_lat", "start_lon", "end_lat", "end_lon"):
-        coords_ok = coords_ok & nan_to_null(c).isNotNull()
-    station_ok = (clean_station_id("start_station_id").isNotNull()
-                  & clean_station_id("end_station_id").isNotNull() & coords_ok)
-    birth = parse_whole_number("birth_year", "int")
-    age = rider_age(started, birth)
-    checks = (
-        ("bad_start_time", started.isNull()),
-        ("bad_stop_time", stopped.isNull()),
-        ("missing_station", ~station_ok),
-        ("missing_duration", F.col("tripduration").isNull()),
-        ("missing_bike", F.col("bikeid").isNull()),
-        ("missing_user_type", F.col("usertype").isNull()),
-        ("bad_birth_year", birth.isNull()),
-        ("bad_gender", ~F.coalesce(F.col("gender").isin(0, 1, 2), F.lit(False))),
-        ("age_out_of_range", age >= max_age),
-    )
-    expr = None
-    for name, broken in checks:
-        expr = F.when(broken, F.lit(name)) if expr is None else expr.when(broken, F.lit(name))
-    return expr
+def typed_trip_facts(trips: DataFrame, max_age: int = AGE_BANDS[-1][0]) -> DataFrame:
+    """Trip facts from rows that are already typed, such as converted landing files."""
+    return _facts_from_parsed(trips, max_age)
 
 
-def rider_table(current: DataFrame, bands=AGE_BANDS) -> DataFrame:
-    """Complete current trips with known gender and age under the top band bound."""
-    valid = current.where(rejection_reason(bands[-1][0]).isNull())
-    facts = trip_facts(valid)
-    return facts.select(
+def riders_from_facts(facts: DataFrame, bands=AGE_BANDS) -> DataFrame:
+    """Rider rows: facts breaking no rider-table rule, with gender text and age band."""
+    return facts.where(F.col("reason").isNull()).select(
         "duration_min", "started_at", "ended_at", "start_station_id", "end_station_id",
         "user_type", "birth_year", "age",
         gender_label("gender_code").alias("gender"),
@@ -123,6 +147,11 @@ def rider_table(current: DataFrame, bands=AGE_BANDS) -> DataFrame:
     )
 
 
+def rider_table(current: DataFrame, bands=AGE_BANDS) -> DataFrame:
+    """Complete current trips with known gender and age under the top band bound."""
+    return riders_from_facts(trip_facts(current, bands[-1][0]), bands)
+
+
 def quarantine_rows(current: DataFrame) -> DataFrame:
     """Current rows the rider table rejects, with raw values and the first broken rule."""
     return current.select(
@@ -142,6 +171,14 @@ def wide_trip_table(current: DataFrame) -> DataFrame:
     return trip_facts(current).select(*WIDE_COLUMNS)
 
 
+def locations_from_facts(facts: DataFrame) -> DataFrame:
+    return facts.select(*LOCATION_COLUMNS)
+
+
+def wide_from_facts(facts: DataFrame) -> DataFrame:
+    return facts.select(*WIDE_COLUMNS)
+
+
 def labelled_trips(current: DataFrame, bands=AGE_BANDS) -> DataFrame:
     """Every current trip with gender text and age band; undefined labels are NULL."""
     return trip_facts(current).select(
