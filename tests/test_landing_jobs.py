@@ -42,3 +42,23 @@ def test_manifest_kinds(spark, data_root):
         if row["kind"] == "zip":
             assert path.endswith(".zip")
         assert row["file_name"] == path.rsplit("/", 1)[-1]
+
+
+def test_incremental_ingest_survives_stops(spark, data_root, scratch):
+    from cyclewise.plans import incremental
+    from cyclewise.sources.landing import read_landing
+
+    d = f"{data_root}/sf0.01"
+    want = pd.DataFrame(expected_trip_rows(f"{d}/landing_files.parquet"), columns=TRIP_ROW_COLUMNS)
+    landing_df = read_landing(spark, f"{d}/landing_files.parquet")
+    store = f"{scratch}/store"
+    # A batch whose rows were written but whose completion record never was stays invisible.
+    from cyclewise.plans.landing import convert_landing
+    convert_landing(spark, landing_df.limit(2), f"{store}/data/batch=crashed", f"{store}/rejects/batch=crashed")
+    assert incremental.read_ingested(spark, store).count() == 0
+    assert incremental.ingest_pending(spark, landing_df, store, 2, stop_after_batches=1) == 1
+    while incremental.ingest_pending(spark, landing_df, store, 2, stop_after_batches=1):
+        pass
+    assert incremental.ingest_pending(spark, landing_df, store, 2) == 0
+    assert_same_rows(incremental.read_ingested(spark, store), want)
+    assert_same_rows(incremental.incremental_ingest_restart(spark, d), want)
