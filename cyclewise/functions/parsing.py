@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 # Accepted start/stop time layouts, as regular expressions over trimmed text.
 ISO_TIME = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.\d+)?$"
-US_TIME_SECONDS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
-US_TIME_MINUTES = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
 WHOLE_NUMBER = r"^-?\d+(\.0+)?$"
 ZERO_FRACTION = r"\.0+$"
@@ -23,20 +21,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _pad2(c: Column) -> Column:
-    return F.lpad(c, 2, "0")
+US_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
 
 
-def _us_to_iso(text: Column, pattern: str, with_seconds: bool) -> Column:
-    """Rewrite a US month/day/year time into ISO text, without any zone."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
+def _iso_time(text: Column) -> Column:
+    """ISO text (already checked) as a timestamp, its fraction cut (not rounded) to milliseconds."""
+    return F.substring(text, 1, 23).try_cast("timestamp_ntz")
 
-    seconds = _pad2(part(6)) if with_seconds else F.lit("00")
-    return F.concat(
-        part(3), F.lit("-"), _pad2(part(1)), F.lit("-"), _pad2(part(2)), F.lit(" "),
-        _pad2(part(4)), F.lit(":"), part(5), F.lit(":"), seconds,
-    )
+
+def _us_time(text: Column) -> Column:
+    """``M/d/yyyy H:mm[:ss]`` text as a timestamp, NULL for impossible dates.
+
+    The fields are reordered into ``yyyy-M-d H:mm[:ss]`` text in one
+    pattern replacement and then cast, which applies no time zone.
+    """
+    return F.regexp_replace(text, US_TIME, "$3-$1-$2 $4:$5$6").try_cast("timestamp_ntz")
 
 
 def time_format(c: Column | str) -> Column:
@@ -46,27 +45,15 @@ def time_format(c: Column | str) -> Column:
     ``0000-00-00 00:00:00`` is ``none``.
     """
     text = F.trim(_col(c))
+    us = text.rlike(US_TIME) & _us_time(text).isNotNull()
     return (
-        F.when(text.rlike(ISO_TIME) & _cast_ntz(_iso_millis(text)).isNotNull(), F.lit("iso"))
-        .when(text.rlike(US_TIME_SECONDS)
-              & _cast_ntz(_us_to_iso(text, US_TIME_SECONDS, True)).isNotNull(), F.lit("us_seconds"))
-        .when(text.rlike(US_TIME_MINUTES)
-              & _cast_ntz(_us_to_iso(text, US_TIME_MINUTES, False)).isNotNull(), F.lit("us_minutes"))
+        F.when(text.rlike(ISO_TIME) & _iso_time(text).isNotNull(), F.lit("iso"))
+        .when(us & (F.size(F.split(text, ":")) == 3), F.lit("us_seconds"))
+        .when(us, F.lit("us_minutes"))
         .otherwise(F.lit("none"))
     )
 
 
-def _iso_millis(text: Column) -> Column:
-    """ISO time text with its fraction cut (not rounded) to milliseconds."""
-    base = F.regexp_extract(text, ISO_TIME, 1)
-    frac = F.substring(F.regexp_extract(text, ISO_TIME, 2), 1, 4)
-    return F.concat(base, frac)
-
-
-def _cast_ntz(text: Column) -> Column:
-    return text.try_cast("timestamp_ntz")
-
-
 def parse_trip_time(c: Column | str) -> Column:
     """Parse trip time text into a wall-clock ``timestamp_ntz``.
 
@@ -74,12 +61,13 @@ def parse_trip_time(c: Column | str) -> Column:
     milliseconds), ``M/d/yyyy H:mm:ss`` and ``M/d/yyyy H:mm``.  Anything
     else, including impossible dates, is NULL.  No time zone is applied, so
     a daylight-saving gap time such as ``3/10/2019 2:30`` is kept as is.
+    Each layout costs one anchored pattern test; the value itself is built
+    with a cast or from split fields, not with further regular expressions.
     """
     text = F.trim(_col(c))
     return (
-        F.when(text.rlike(ISO_TIME), _cast_ntz(_iso_millis(text)))
-        .when(text.rlike(US_TIME_SECONDS), _cast_ntz(_us_to_iso(text, US_TIME_SECONDS, True)))
-        .when(text.rlike(US_TIME_MINUTES), _cast_ntz(_us_to_iso(text, US_TIME_MINUTES, False)))
+        F.when(text.rlike(ISO_TIME), _iso_time(text))
+        .when(text.rlike(US_TIME), _us_time(text))
     )
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.functions import month_start, source_month_of_file
+from cyclewise.operators.tables import where_parsed
 
 
 def bike_daily_usage(facts: DataFrame) -> DataFrame:
     """Trips, seconds in use and distinct stations touched per bike and day."""
-    t = facts.where(F.col("bike_id").isNotNull() & F.col("trip_date").isNotNull())
+    t = where_parsed(facts, F.col("bike_id").isNotNull() & F.col("trip_date").isNotNull())
     return t.groupBy("bike_id", "trip_date").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("duration_s").alias("total_duration_s"),
@@ -32,7 +33,7 @@ def bike_rebalancing_moves(wide: DataFrame) -> DataFrame:
     """
     keep = (F.col("bike_id").isNotNull() & F.col("started_at").isNotNull()
             & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
-    rows = (wide.where(keep).repartition("bike_id", "trip_date").dropDuplicates()
+    rows = (where_parsed(wide, keep).repartition("bike_id", "trip_date").dropDuplicates()
             .select("bike_id", "trip_date", "started_at", "ended_at", "start_station_id", "end_station_id"))
     order = ["started_at", "ended_at", "start_station_id", "end_station_id"]
     seg = Window.partitionBy("bike_id", "trip_date").orderBy(*order)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from cyclewise.functions import birth_year_kind, source_month_of_file, time_format
+from cyclewise.operators.tables import where_parsed
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def repeated_rows_report(rides: DataFrame) -> DataFrame:
 
 def implausible_speed_trips(wide: DataFrame, limit_mph: float = 20.0) -> DataFrame:
     """Trips whose distance over recorded duration exceeds a bicycle's plausible speed."""
-    t = wide.where(F.col("distance_mi").isNotNull() & (F.col("duration_min") > 0))
+    t = where_parsed(wide, F.col("distance_mi").isNotNull() & (F.col("duration_min") > 0))
     speed = F.col("distance_mi") / (F.col("duration_min") / 60.0)
     return t.select("source_month", "started_at", "start_station_id", "end_station_id",
                     "duration_min", "distance_mi", speed.alias("speed_mph")).where(

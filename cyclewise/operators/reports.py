@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.functions import weekday_name_of_number
+from cyclewise.operators.tables import where_parsed
 
 
 def _all_rows() -> Window:
@@ -72,7 +73,7 @@ def dashboard_calculated_columns(wide: DataFrame) -> DataFrame:
 
 def hourly_profile(wide: DataFrame) -> DataFrame:
     """Trips and mean duration per rider type and start hour."""
-    g = wide.where(F.col("started_at").isNotNull()).groupBy(
+    g = where_parsed(wide, F.col("started_at").isNotNull()).groupBy(
         "user_type", F.hour("started_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("duration_min").alias("mean_duration_min"),
@@ -89,7 +90,7 @@ def weekday_profile(wide: DataFrame) -> DataFrame:
     number of dates per weekday is then counted over those few rows, so
     the trip table is scanned once.
     """
-    daily = wide.where(F.col("day").isNotNull()).groupBy("day", "trip_date", "user_type").agg(
+    daily = where_parsed(wide, F.col("day").isNotNull()).groupBy("day", "trip_date", "user_type").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("duration_min").alias("dur_sum"),
         F.count("duration_min").alias("dur_n"),
@@ -113,7 +114,7 @@ def weekday_profile(wide: DataFrame) -> DataFrame:
 
 def seasonal_profile(wide: DataFrame) -> DataFrame:
     """Trips, years seen, mean duration and customer share per calendar month."""
-    t = wide.where(F.col("started_at").isNotNull())
+    t = where_parsed(wide, F.col("started_at").isNotNull())
     per_year = t.groupBy(F.month("started_at").alias("month"), F.year("started_at").alias("year")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("duration_min").alias("dur_sum"),
@@ -148,7 +149,7 @@ def _month_spine(monthly: DataFrame, key: str) -> DataFrame:
 
 def long_term_trend(wide: DataFrame) -> DataFrame:
     """Monthly trips, trailing twelve-month mean and year-on-year change, gaps as 0."""
-    monthly = wide.where(F.col("started_at").isNotNull()).groupBy(
+    monthly = where_parsed(wide, F.col("started_at").isNotNull()).groupBy(
         F.trunc(F.to_date("started_at"), "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("n"))
     filled = _month_spine(monthly, "month_start").join(monthly, "month_start", "left").select(
@@ -165,7 +166,7 @@ def long_term_trend(wide: DataFrame) -> DataFrame:
 
 def daily_trip_counts(wide: DataFrame) -> DataFrame:
     """Daily trips by rider type over the whole span, days without trips as 0."""
-    daily = wide.where(F.col("trip_date").isNotNull()).groupBy("trip_date").agg(
+    daily = where_parsed(wide, F.col("trip_date").isNotNull()).groupBy("trip_date").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(F.when(F.col("user_type") == "Subscriber", 1)).alias("subscriber_trips"),
         F.count(F.when(F.col("user_type") == "Customer", 1)).alias("customer_trips"),
@@ -225,7 +226,7 @@ def long_trips_report(facts: DataFrame) -> DataFrame:
 
 def duration_by_age_band(joined: DataFrame) -> DataFrame:
     """Duration, distance and speed per rider type and age band over joined trips."""
-    t = joined.where(F.col("duration_min").isNotNull() & F.col("age_band").isNotNull())
+    t = where_parsed(joined, F.col("duration_min").isNotNull() & F.col("age_band").isNotNull())
     both = F.col("distance_mi").isNotNull() & (F.col("duration_min") > 0)
     g = t.groupBy("user_type", "age_band").agg(
         F.count(F.lit(1)).alias("trips"),

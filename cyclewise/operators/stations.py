@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cyclewise.functions import haversine_miles
 from cyclewise.session import broadcast_if_small
+from cyclewise.operators.tables import where_parsed
 
 
 def _snapshot(stations: DataFrame, *cols: str) -> DataFrame:
@@ -23,7 +24,7 @@ def _snapshot(stations: DataFrame, *cols: str) -> DataFrame:
 
 def top_start_stations(locations: DataFrame, top: int = 10) -> DataFrame:
     """The busiest start stations of each year, ranked without ties."""
-    g = locations.where(F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull()).groupBy(
+    g = where_parsed(locations, F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull()).groupBy(
         F.year("started_at").alias("year"), F.col("start_station_id").alias("station_id")).agg(
         F.count(F.lit(1)).alias("departures"))
     by_year = Window.partitionBy("year")
@@ -38,7 +39,7 @@ def top_start_stations(locations: DataFrame, top: int = 10) -> DataFrame:
 
 def station_pair_flows(wide: DataFrame) -> DataFrame:
     """Origin-destination matrix: trips, mean duration and distance per station pair."""
-    return wide.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()).groupBy(
+    return where_parsed(wide, F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()).groupBy(
         "start_station_id", "end_station_id").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("duration_min").alias("mean_duration_min"),
@@ -69,7 +70,7 @@ def station_daily_net_flow(locations: DataFrame) -> DataFrame:
 
 def station_activity_with_names(locations: DataFrame, stations: DataFrame) -> DataFrame:
     """Departures per start station with snapshot name and capacity, retired stations kept."""
-    g = locations.where(F.col("start_station_id").isNotNull()).groupBy(
+    g = where_parsed(locations, F.col("start_station_id").isNotNull()).groupBy(
         F.col("start_station_id").alias("station_id")).agg(F.count(F.lit(1)).alias("departures"))
     snap = _snapshot(stations.withColumn("in_snapshot", F.lit(True)), "station_name", "capacity", "in_snapshot")
     j = g.join(snap, "station_id", "left")
@@ -87,7 +88,7 @@ def hourly_station_departures(locations: DataFrame) -> DataFrame:
     hour_start = F.make_timestamp_ntz(
         F.year("started_at"), F.month("started_at"), F.dayofmonth("started_at"),
         F.hour("started_at"), F.lit(0), F.lit(0))
-    return locations.where(F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull()).groupBy(
+    return where_parsed(locations, F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull()).groupBy(
         F.col("start_station_id").alias("station_id"), hour_start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("departures"),
         F.count(F.when(F.col("end_station_id") == F.col("start_station_id"), 1)).alias("round_trips"))
@@ -99,7 +100,7 @@ def station_location_check(locations: DataFrame, stations: DataFrame) -> DataFra
     Trips are first reduced to distinct (station, position) pairs with
     counts; only those few rows meet the snapshot.
     """
-    pos = locations.where(
+    pos = where_parsed(locations, 
         F.col("start_station_id").isNotNull() & F.col("start_lat").isNotNull()
         & F.col("start_lon").isNotNull()).groupBy(
         F.col("start_station_id").alias("station_id"), "start_lat", "start_lon").agg(
@@ -145,7 +146,7 @@ def unknown_station_trips(locations: DataFrame, stations: DataFrame) -> DataFram
 
 def round_trip_share(wide: DataFrame) -> DataFrame:
     """Per start station and rider type, trips returning to their start and their share."""
-    g = wide.where(F.col("start_station_id").isNotNull()).groupBy(
+    g = where_parsed(wide, F.col("start_station_id").isNotNull()).groupBy(
         F.col("start_station_id").alias("station_id"), "user_type").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(F.when(F.col("end_station_id") == F.col("start_station_id"), 1)).alias("round_trips"))
@@ -155,7 +156,7 @@ def round_trip_share(wide: DataFrame) -> DataFrame:
 
 def station_peak_hour(wide: DataFrame) -> DataFrame:
     """The hour of day with most departures per start station and rider type."""
-    g = wide.where(F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull()).groupBy(
+    g = where_parsed(wide, F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull()).groupBy(
         F.col("start_station_id").alias("station_id"), "user_type", F.hour("started_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("station_id", "user_type")
@@ -172,7 +173,7 @@ def station_peak_hour(wide: DataFrame) -> DataFrame:
 
 def station_yearly_growth(locations: DataFrame) -> DataFrame:
     """Departures per station and year with the change from the year before, gaps as 0."""
-    g = locations.where(F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull()).groupBy(
+    g = where_parsed(locations, F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull()).groupBy(
         F.col("start_station_id").alias("station_id"), F.year("started_at").alias("year")).agg(
         F.count(F.lit(1)).alias("n"))
     spans = g.groupBy("station_id").agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
@@ -189,7 +190,7 @@ def station_yearly_growth(locations: DataFrame) -> DataFrame:
 
 def heavy_hitter_stations(locations: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Start stations each holding at least ``min_share`` of all departures, counted exactly."""
-    g = locations.where(F.col("start_station_id").isNotNull()).groupBy(
+    g = where_parsed(locations, F.col("start_station_id").isNotNull()).groupBy(
         F.col("start_station_id").alias("station_id")).agg(F.count(F.lit(1)).alias("departures"))
     total = F.sum("departures").over(Window.partitionBy())
     return g.select("station_id", "departures", (F.col("departures") / total).alias("share")).where(

@@ -47,6 +47,22 @@ REJECTION_RULES = (
 )
 
 
+def where_parsed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter rows on columns that were parsed from text, without parsing twice.
+
+    Catalyst normally moves a filter below the projection that computes
+    its columns, inlining their expressions, so a filter on a parsed time
+    would re-run the parsing of every row before the projection runs it
+    again.  A projection holding a nondeterministic value (here the task's
+    partition id, which the condition also reads) is never crossed by a
+    filter, so the parsed values are computed once and the filter reads
+    them.
+    """
+    marker = "__task"
+    return (df.withColumn(marker, F.spark_partition_id())
+            .where(condition & (F.col(marker) >= 0)).drop(marker))
+
+
 def _first_broken_rule(started: Column, stopped: Column, start_id: Column, end_id: Column,
                        coords: list[Column], duration: Column, bike: Column, user_type: Column,
                        birth: Column, gender: Column, max_age: int) -> Column:
@@ -138,7 +154,7 @@ def typed_trip_facts(trips: DataFrame, max_age: int = AGE_BANDS[-1][0]) -> DataF
 
 def riders_from_facts(facts: DataFrame, bands=AGE_BANDS) -> DataFrame:
     """Rider rows: facts breaking no rider-table rule, with gender text and age band."""
-    return facts.where(F.col("reason").isNull()).select(
+    return where_parsed(facts, F.col("reason").isNull()).select(
         "duration_min", "started_at", "ended_at", "start_station_id", "end_station_id",
         "user_type", "birth_year", "age",
         gender_label("gender_code").alias("gender"),
@@ -154,11 +170,12 @@ def rider_table(current: DataFrame, bands=AGE_BANDS) -> DataFrame:
 
 def quarantine_rows(current: DataFrame) -> DataFrame:
     """Current rows the rider table rejects, with raw values and the first broken rule."""
-    return current.select(
+    checked = current.select(
         "source_file", "tripduration", "starttime", "stoptime", "start_station_id",
         "end_station_id", "bikeid", "usertype", "birth_year", "gender",
         rejection_reason().alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    )
+    return where_parsed(checked, F.col("reason").isNotNull())
 
 
 def location_table(current: DataFrame) -> DataFrame:
@@ -192,22 +209,19 @@ def labelled_trips(current: DataFrame, bands=AGE_BANDS) -> DataFrame:
 def trip_outer_join(locations: DataFrame, riders: DataFrame) -> DataFrame:
     """Full outer join of location and rider rows on stations and times.
 
-    A NULL key never matches, so rows with any NULL key skip the shuffle
-    join entirely and are appended with the other side's columns NULL.
-    This keeps all NULL-key rows, which would otherwise hash into one
-    partition, from piling onto a single task.
+    A NULL key never matches, but all NULL-key rows would hash to the same
+    partition and pile onto one task.  Each row with a NULL key therefore
+    gets a distinct spreading value as an extra join key (rows with full
+    keys get 0), so those rows scatter over all partitions and still match
+    nothing.  One scan of each side, one shuffle join.
     """
     loc_cols = ["start_lat", "start_lon", "end_lat", "end_lon", "distance_mi"]
     rider_cols = ["duration_min", "user_type", "birth_year", "age", "gender", "age_band"]
     keyed = F.lit(True)
     for k in JOIN_KEYS:
         keyed = keyed & F.col(k).isNotNull()
-    loc = locations.select(*JOIN_KEYS, *loc_cols)
-    rid = riders.select(*JOIN_KEYS, *rider_cols)
-    joined = loc.where(keyed).join(rid.where(keyed), JOIN_KEYS, "full_outer")
-    loc_unkeyed = loc.where(~keyed).select(
-        *JOIN_KEYS, *loc_cols, *[F.lit(None).cast(riders.schema[c].dataType).alias(c) for c in rider_cols])
-    rid_unkeyed = rid.where(~keyed).select(
-        *JOIN_KEYS, *[F.lit(None).cast(locations.schema[c].dataType).alias(c) for c in loc_cols], *rider_cols)
-    cols = [*JOIN_KEYS, *loc_cols, *rider_cols]
-    return joined.select(*cols).unionByName(loc_unkeyed).unionByName(rid_unkeyed)
+    row_id = F.monotonically_increasing_id() + 1
+    loc = locations.select(*JOIN_KEYS, *loc_cols, F.when(keyed, F.lit(0)).otherwise(row_id).alias("_spread"))
+    rid = riders.select(*JOIN_KEYS, *rider_cols, F.when(keyed, F.lit(0)).otherwise(-row_id).alias("_spread"))
+    joined = loc.join(rid, [*JOIN_KEYS, "_spread"], "full_outer")
+    return joined.select(*JOIN_KEYS, *loc_cols, *rider_cols)
