@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclewise.functions import month_start, source_month_of_file
 from cyclewise.operators.tables import where_parsed
+from cyclewise.session import cut_lineage
 
 
 def bike_daily_usage(facts: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def bike_rebalancing_moves(wide: DataFrame) -> DataFrame:
     pair up with a window, and each segment's first trip pairs with the
     last trip of the bike's previous segment through a second window over
     one row per segment.  One shuffle on (bike, day) serves both the exact
-    de-duplication and the in-segment window.
+    de-duplication and the in-segment window.  The job needs
+    ``spark.checkpoint.dir`` (see ``cyclewise.session.shared_dir``).
     """
     keep = (F.col("bike_id").isNotNull() & F.col("started_at").isNotNull()
             & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
@@ -38,12 +40,14 @@ def bike_rebalancing_moves(wide: DataFrame) -> DataFrame:
     order = ["started_at", "ended_at", "start_station_id", "end_station_id"]
     seg = Window.partitionBy("bike_id", "trip_date").orderBy(*order)
     seg_all = seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = rows.select(
+    # Both kinds of transition read this narrow per-trip frame; checkpointing it (to the shared
+    # checkpoint folder) keeps the second reader from re-scanning, re-parsing and re-shuffling trips.
+    marked = cut_lineage(rows.select(
         "bike_id", "trip_date", "started_at", "start_station_id",
         F.lag("end_station_id").over(seg).alias("prev_end"),
         F.row_number().over(seg).alias("pos"),
         F.last("end_station_id").over(seg_all).alias("seg_last_end"),
-    )
+    ))
     inner = marked.where(F.col("pos") > 1).select(
         "bike_id", "started_at", (F.col("start_station_id") != F.col("prev_end")).alias("is_move"))
     firsts = marked.where(F.col("pos") == 1).select("bike_id", "trip_date", "started_at",

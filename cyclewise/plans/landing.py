@@ -22,6 +22,7 @@ from cyclewise.operators.tables import (
 from cyclewise.plans import common as c
 from cyclewise.plans.storage import register_table, write_and_register, write_table
 from cyclewise.sources import landing as src
+from cyclewise.session import cut_lineage
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def convert_landing(spark: SparkSession, landing: DataFrame, trips_path: str, re
     Returns the rejects report.  The extracted lines are checkpointed, so
     an executor lost later in the job does not re-open the archives.
     """
-    lines = src.extract_lines(landing).checkpoint(eager=True)
+    lines = cut_lineage(src.extract_lines(landing))
     headers = ingest.headers_of(lines)
     rows = ingest.typed_trip_rows(lines, headers)
     write_table(rows, trips_path, partition_by=partition_by, mode=mode)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +63,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tu
 def ensure_database(spark: SparkSession, name: str = DEFAULT_DATABASE) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
     return name
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once into the shared checkpoint folder and return a frame reading it.
+
+    A reliable checkpoint survives lost executors and ends the lineage.
+    Writing it runs the plan a second time unless the rows are kept, so
+    they are persisted (memory, spilling to disk) just while the
+    checkpoint is written.
+    """
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

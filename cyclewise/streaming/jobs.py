@@ -21,6 +21,7 @@ from cyclewise.plans.common import table_path
 from cyclewise.plans.landing import convert_landing
 from cyclewise.sources.landing import LANDING_SCHEMA
 from cyclewise.sources.rides import RIDES_SCHEMA
+from cyclewise.session import cut_lineage
 
 DELIVERY_STATE_SCHEMA = StructType([
     StructField("source_month", StringType()),
@@ -131,7 +132,7 @@ def run_delivery_stream(spark: SparkSession, folder: str, file_glob: str, state_
             if "PATH_NOT_FOUND" not in str(err):
                 raise
             prev = None
-        new = merge_delivery_counts(prev, batch, batch_id).checkpoint(eager=True)
+        new = cut_lineage(merge_delivery_counts(prev, batch, batch_id))
         new.drop("version").write.mode("overwrite").parquet(f"{state_path}/versions/version={batch_id}")
         changed = new if prev is None else new.join(
             prev, ["source_month", "source_file", "latest_landed_at", "trips"], "left_anti")
