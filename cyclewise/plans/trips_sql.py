@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trip jobs, used by the test suite.
+"""DuckDB statements of what each trip job returns, used by the test suite.
 
 Each constant states, independently of the Spark code, what one job
 returns over the tables ``rides`` and ``stations`` registered as views.

@@ -8,7 +8,7 @@ import pytest
 from cyclewise.operators.ingest import TRIP_ROW_COLUMNS
 from cyclewise.plans import landing
 from frames import assert_same_rows
-from landing_reference import expected_listing, expected_trip_rows
+from landing_plain import expected_listing, expected_trip_rows
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "odd"])

@@ -1,4 +1,4 @@
-"""Streaming jobs: final results against reference SQL, across restarts and out-of-order arrivals."""
+"""Streaming jobs: final results against DuckDB statements, across restarts and out-of-order arrivals."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from cyclewise.plans import trips_sql as sql
 from cyclewise.sources.rides import RIDES_SCHEMA
 from cyclewise.streaming import jobs
 from frames import assert_same_rows, duck
-from landing_reference import expected_trip_rows
+from landing_plain import expected_trip_rows
 
 
 def test_hourly_counts_match_sql(spark, sf001):

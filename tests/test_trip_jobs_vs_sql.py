@@ -1,4 +1,4 @@
-"""Each trip job against its reference SQL, at the sf0.01 data set and on the odd tables."""
+"""Each trip job against its DuckDB statement, at the sf0.01 data set and on the odd tables."""
 
 from __future__ import annotations
 
@@ -60,6 +60,6 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, dataset, name, job, query):
+def test_job_matches_duckdb(spark, data_root, dataset, name, job, query):
     data_dir = f"{data_root}/{dataset}"
     assert_same_rows(job(spark, data_dir), duck(data_dir, query))
