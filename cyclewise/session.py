@@ -48,16 +48,17 @@ def app_dir(spark: SparkSession) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
     """Hint ``df`` for a broadcast join only after checking its size.
 
-    The frame is cached and counted up to ``max_rows + 1`` rows.  Within
-    the bound it comes back with a broadcast hint; beyond it, unhinted, so
-    the join falls back to a shuffle (with AQE skew handling) instead of
-    shipping an unbounded table to every executor.
+    The frame is counted up to ``max_rows + 1`` rows (a bounded job over a
+    small, usually aggregated, frame).  Within the bound it comes back with
+    a broadcast hint; beyond it, unhinted, so the join falls back to a
+    shuffle (with AQE skew handling) instead of shipping an unbounded
+    table to every executor.  Nothing is cached, so long sessions do not
+    collect cached plans.
     """
-    cached = df.cache()
-    n = cached.limit(max_rows + 1).count()
+    n = df.limit(max_rows + 1).count()
     if n <= max_rows:
-        return F.broadcast(cached), True
-    return cached, False
+        return F.broadcast(df), True
+    return df, False
 
 
 def ensure_database(spark: SparkSession, name: str = DEFAULT_DATABASE) -> str:
