@@ -128,7 +128,14 @@ def approx_duration_quantiles(riders: DataFrame, accuracy: int = 10000) -> DataF
                     F.col("q")[2].alias("p99_min"))
 
 
-def quarantine_summary(quarantine: DataFrame) -> DataFrame:
-    """Quarantined rows per reason."""
-    return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).withColumn(
-        "share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
+def quarantine_reason_counts(checked: DataFrame) -> DataFrame:
+    """Per monthly file and broken rule, rejected rows and their share of the month's rows.
+
+    ``checked`` holds one row per current row with its ``source_month`` and
+    ``reason`` (NULL when the row is valid).  One aggregation counts both
+    the month totals and the per-rule counts.
+    """
+    per = checked.groupBy("source_month", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    month_rows = F.sum("rows").over(Window.partitionBy("source_month"))
+    return per.select("source_month", "reason", "rows", (F.col("rows") / month_rows).alias("share")).where(
+        F.col("reason").isNotNull())

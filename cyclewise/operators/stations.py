@@ -215,3 +215,15 @@ def station_id_spellings(rides: DataFrame, clean) -> DataFrame:
         F.sum("trip").cast("long").alias("trips"),
     )
     return g.select("station_id", F.size("raw_texts").cast("long").alias("spellings"), "raw_texts", "trips")
+
+
+def station_cumulative_balance(locations: DataFrame) -> DataFrame:
+    """Each station's running net bike gain over its active days.
+
+    Starting from the daily net flow (already one row per station and day),
+    the running sum shows how far a station drifts without rebalancing.
+    The window runs over a station's days, never over its trips.
+    """
+    daily = station_daily_net_flow(locations)
+    w = Window.partitionBy("station_id").orderBy("flow_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("station_id", "flow_date", "net", F.sum("net").over(w).alias("cumulative_net"))

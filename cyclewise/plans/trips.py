@@ -237,5 +237,15 @@ def distance_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.distance_extremes(c.locations(spark, data_dir))
 
 
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected current rows per month and first broken rule, with their share of the month."""
+    facts = c.facts(spark, data_dir)
+    return quality.quarantine_reason_counts(facts.select("source_month", "reason"))
+
+
+def station_cumulative_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_ops.station_cumulative_balance(c.locations(spark, data_dir))
+
+
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_duration_quantiles(c.riders(spark, data_dir))

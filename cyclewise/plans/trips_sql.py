@@ -467,3 +467,22 @@ HOURLY_TRIP_COUNTS = f"""
 WITH t AS (SELECT {_time('starttime')} AS ts FROM rides)
 SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
   count(*) AS trips FROM t WHERE ts IS NOT NULL GROUP BY 1"""
+
+QUARANTINE_REASON_COUNTS = BASE + """
+, g AS (SELECT source_month, reason, count(*) AS rows FROM facts GROUP BY 1, 2)
+SELECT source_month, reason, rows, rows / sum(rows) OVER (PARTITION BY source_month) AS share
+FROM g QUALIFY reason IS NOT NULL"""
+
+STATION_CUMULATIVE_BALANCE = STATION_DAILY_NET_FLOW.replace(
+    "\nSELECT station_id, flow_date, CAST(sum(dep) AS BIGINT) AS departures",
+    "\n, d AS (SELECT station_id, flow_date, CAST(sum(dep) AS BIGINT) AS departures", 1) + """)
+SELECT station_id, flow_date, net,
+  CAST(sum(net) OVER (PARTITION BY station_id ORDER BY flow_date
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_net
+FROM d"""
+
+HEAVY_HITTER_STATIONS = BASE + """
+, g AS (SELECT start_station_id AS station_id, count(*) AS departures FROM facts
+        WHERE start_station_id IS NOT NULL GROUP BY 1)
+SELECT station_id, departures, departures / sum(departures) OVER () AS share FROM g
+QUALIFY departures / sum(departures) OVER () >= 0.01"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cyclewise.plans import trips
+from cyclewise.plans import maintenance, trips
 from cyclewise.plans import trips_sql as sql
 from frames import assert_same_rows, duck
 
@@ -55,6 +55,14 @@ CASES = [
     ("repeated_rows_report", trips.repeated_rows_report, sql.REPEATED_ROWS_REPORT),
     ("implausible_speed_trips", trips.implausible_speed_trips, sql.IMPLAUSIBLE_SPEED_TRIPS),
     ("distance_extremes", trips.distance_extremes, sql.DISTANCE_EXTREMES),
+    ("heavy_hitter_stations", trips.heavy_hitter_stations, sql.HEAVY_HITTER_STATIONS),
+    ("quarantine_reason_counts", trips.quarantine_reason_counts, sql.QUARANTINE_REASON_COUNTS),
+    ("station_cumulative_balance", trips.station_cumulative_balance, sql.STATION_CUMULATIVE_BALANCE),
+    ("merge_2018_2020", maintenance.merge_2018_2020, sql.MONTHS_2018_2020),
+    ("migrate_parquet_names", maintenance.migrate_parquet_names, sql.LEGACY_NAMED_RIDES),
+    ("upsert_redelivered_months", maintenance.upsert_redelivered_months, sql.LATEST_DELIVERY_ROWS),
+    ("reload_month_idempotent", maintenance.reload_month_idempotent, sql.RIDER_TABLE),
+    ("quarantine_invalid_rows", maintenance.quarantine_invalid_rows, sql.QUARANTINED_ROWS),
 ]
 
 
