@@ -211,17 +211,20 @@ def trip_outer_join(locations: DataFrame, riders: DataFrame) -> DataFrame:
 
     A NULL key never matches, but all NULL-key rows would hash to the same
     partition and pile onto one task.  Each row with a NULL key therefore
-    gets a distinct spreading value as an extra join key (rows with full
-    keys get 0), so those rows scatter over all partitions and still match
-    nothing.  One scan of each side, one shuffle join.
+    gets a spreading value, a hash of its own columns, as an extra join key
+    (rows with full keys get 0), so those rows scatter over all partitions
+    and still match nothing.  One scan of each side, one shuffle join.
     """
     loc_cols = ["start_lat", "start_lon", "end_lat", "end_lon", "distance_mi"]
     rider_cols = ["duration_min", "user_type", "birth_year", "age", "gender", "age_band"]
     keyed = F.lit(True)
     for k in JOIN_KEYS:
         keyed = keyed & F.col(k).isNotNull()
-    row_id = F.monotonically_increasing_id() + 1
-    loc = locations.select(*JOIN_KEYS, *loc_cols, F.when(keyed, F.lit(0)).otherwise(row_id).alias("_spread"))
-    rid = riders.select(*JOIN_KEYS, *rider_cols, F.when(keyed, F.lit(0)).otherwise(-row_id).alias("_spread"))
+    def spread(cols: list[str]):
+        # A hash of the row's own values: deterministic, so a retried task routes rows the same way.
+        return F.when(keyed, F.lit(0).cast("long")).otherwise(F.xxhash64(*JOIN_KEYS, *cols)).alias("_spread")
+
+    loc = locations.select(*JOIN_KEYS, *loc_cols, spread(loc_cols))
+    rid = riders.select(*JOIN_KEYS, *rider_cols, spread(rider_cols))
     joined = loc.join(rid, [*JOIN_KEYS, "_spread"], "full_outer")
     return joined.select(*JOIN_KEYS, *loc_cols, *rider_cols)
