@@ -55,8 +55,13 @@ def rider_age(started_at: Column | str, birth_year: Column | str) -> Column:
 
 
 def _clamp_unit(x: Column) -> Column:
-    """Clamp into [0, 1] keeping NULL as NULL (``least`` would turn NULL into 1)."""
-    return F.when(x > 1.0, F.lit(1.0)).when(x < 0.0, F.lit(0.0)).otherwise(x)
+    """Clamp into [0, 1].
+
+    Only used under a guard that already returns NULL for NULL or NaN
+    input, so ``least``/``greatest`` (which skip NULLs) are safe here, and
+    the expression is referenced once instead of once per bound.
+    """
+    return F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
 
 
 def _usable(*cs: Column) -> Column:

@@ -102,7 +102,8 @@ def clean_station_id(c: Column | str) -> Column:
     ``72.0`` becomes ``72`` while ``5329.10`` stays a different id from
     ``5329.1``.
     """
-    text = F.regexp_replace(F.trim(_col(c).cast("string")), ZERO_FRACTION, "")
+    raw = F.trim(_col(c).cast("string"))
+    text = F.when(F.instr(raw, ".") > 0, F.regexp_replace(raw, ZERO_FRACTION, "")).otherwise(raw)
     return F.when(text != "", text)
 
 
