@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewise.llm import byte_bpe, language_id, mixing, simhash_dedup, substring_dedup
+from cyclewise.llm import byte_bpe, language_id, license_scan, mixing, neighbour_search, simhash_dedup, substring_dedup, token_files, url_filter
 from cyclewise.llm.corpus import hex16, read_table
 
 NEAR_DUPLICATE_WORDS = 3
@@ -15,6 +15,14 @@ REPEATED_BYTES = 400
 LONG_TEXT_CHARS = 4000
 MIX_SEED = 20240131
 MIX_MAX_EPOCHS = 4
+NEIGHBOURS = 5
+END_OF_DOCUMENT = 2
+URL_RULES = [
+    url_filter.Rule("block", "net/"),
+    url_filter.Rule("allow", "example.net/en/"),
+    url_filter.Rule("block", "example.com/de/"),
+    url_filter.Rule("allow", "org/fr/"),
+]
 
 
 def tokenizer_file(name: str) -> str:
@@ -67,3 +75,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixed_documents(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "epoch", *(e.alias(n) for n, e in mix_levels().items()),
                         F.coalesce(mixing.estimated_tokens(F.col("text")), F.lit(0)).alias("n_tokens"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of each document."""
+    return license_scan.scan(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors to each embedding whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbour_search.nearest(vectors.where("vec_id % 50 = 0"), vectors, NEIGHBOURS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked."""
+    return url_filter.judge(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids stand in the corpus, and a checksum of them, as read back from the token files."""
+    files = token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
+    return token_files.read_token_files(files).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
