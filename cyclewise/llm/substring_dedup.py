@@ -11,10 +11,12 @@ them are settled without being sorted:
    core that occurs once in the corpus settles its whole run: nothing in
    it repeats.  A run whose whole extent occurs again is settled too: all of it
    repeats.  This also settles long ties, such as copied documents.
-3. *Sort what is left.*  Only suffixes next to the edges of repeated
-   passages remain, with one example of each repeated run they might
-   equal.  They are dealt into buckets by the fingerprint of their
-   window, and each bucket is sorted and compared on its own.
+3. *Narrow down.*  Runs at the edges of repeated passages remain, with one
+   example of each repeated run they might equal.  They are cut into short
+   runs, which are settled in the same way.
+4. *Sort what is left.*  The few suffixes that remain are dealt into
+   buckets by the fingerprint of their window, and each bucket is sorted
+   and compared on its own.
 
 Equality is decided by 128-bit fingerprints.  Counting is aggregated
 before each shuffle, so a passage that very many documents share stays
@@ -40,9 +42,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Bytes of text whose suffixes are handled at a time.
 BLOCK_BYTES = 1 << 21
 # An anchor is the smallest of this many successive hashes of strings this long.
-ANCHOR_CHOICES, ANCHOR_BYTES = 256, 32
+ANCHOR_CHOICES, ANCHOR_BYTES = 320, 32
+# Undecided runs are cut into runs of this many suffixes.
+SHORT_RUN = 16
 MIN_LENGTH = ANCHOR_CHOICES + ANCHOR_BYTES
 
+RUN_SCHEMA = "doc_id long, first int, last int, phase int, core long, extent_a long, extent_b long"
+
 _SEEDS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _POSITION_BITS = 22
 
@@ -129,10 +135,12 @@ def _find_runs(length: int):
                 first = np.nonzero(new)[0]
                 last = np.append(first[1:], len(start)) - 1
                 core = own[first] - margin
+                anchor_offset = own[first] - places[piece[first]] + offsets[piece[first]]
                 yield pd.DataFrame({
                     "doc_id": keys[piece[first]],
                     "first": offsets[piece[first]] + within[first],
                     "last": offsets[piece[first]] + within[last],
+                    "phase": anchor_offset % SHORT_RUN,
                     "core": hashes.of(core, core + length - ANCHOR_CHOICES + 1, 0),
                     "extent_a": hashes.of(start[first], start[last] + length, 0),
                     "extent_b": hashes.of(start[first], start[last] + length, 1),
@@ -140,41 +148,40 @@ def _find_runs(length: int):
     return runs
 
 
-def _hash_suffixes(length: int):
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cut_runs(length: int, width: int):
+    """Cut each document's ``runs`` where the distance to their anchor is a multiple of ``width``."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WindowHashes(BLOCK_BYTES)
         for batch in batches:
-            spans = {key: np.array([(r["first"], r["last"]) for r in runs]) for key, runs in zip(batch["doc_id"], batch["runs"], strict=True)}
-            for data, pieces in _blocks(batch["doc_id"].to_numpy(), [t.encode() for t in batch["text"]], length):
+            runs, ids = batch.column("runs"), batch.column("doc_id").to_pylist()
+            at, first, last, phase = (x.to_numpy(zero_copy_only=False) for x in (runs.offsets, *map(runs.values.field, ("first", "last", "phase"))))
+            for data, pieces in _blocks(np.arange(len(ids)), [t.as_buffer().to_pybytes() for t in batch.column("text")], length):
                 hashes.read(data)
-                keys, places, positions = [], [], []
-                for key, offset, at, size in pieces:
-                    runs = np.clip(spans[key], offset, offset + min(size - length + 1, BLOCK_BYTES // 2) - 1)
-                    mine = (spans[key][:, 0] <= runs[:, 1]) & (spans[key][:, 1] >= runs[:, 0])
-                    for first, last in runs[mine]:
-                        own = np.arange(first, last + 1)
-                        places.append(own - offset + at)
-                        positions.append(own)
-                        keys.append(np.full(len(own), key))
-                if not keys:
+                found = []
+                for row, offset, place, size in pieces:
+                    lowest, highest = offset, offset + min(size - length + 1, BLOCK_BYTES // 2) - 1
+                    for r in range(at[row], at[row + 1]):
+                        start, end = max(first[r], lowest), min(last[r], highest)
+                        if start <= end:
+                            cuts = np.arange(start - (start - phase[r]) % width, end + 1, width)
+                            found.append(np.stack([np.full(len(cuts), row), np.maximum(cuts, start), np.minimum(cuts + width - 1, end), cuts,
+                                                   np.full(len(cuts), phase[r]), np.full(len(cuts), place - offset)]))
+                if not found:
                     continue
-                place = np.concatenate(places)
-                yield pd.DataFrame({"doc_id": np.concatenate(keys), "at": np.concatenate(positions),
-                                    "a": hashes.of(place, place + length, 0), "b": hashes.of(place, place + length, 1)})
-    return suffixes
+                row, start, end, cuts, phases, shift = np.concatenate(found, axis=1)
+                columns = {"doc_id": np.array(ids)[row], "first": start.astype(np.int32), "last": end.astype(np.int32), "phase": phases.astype(np.int32),
+                           "core": hashes.of(np.maximum(cuts + width - 1 + shift, 0), cuts + length + shift, 0),
+                           "extent_a": hashes.of(start + shift, end + shift + length, 0), "extent_b": hashes.of(start + shift, end + shift + length, 1)}
+                yield pa.RecordBatch.from_pydict(columns)
+    return cut
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, spans) of documents holding a string of ``length`` bytes that also starts elsewhere.
+def _judged(runs: DataFrame) -> DataFrame:
+    """``runs`` that may repeat, with ``whole`` where all of a run does.
 
-    ``spans`` lists (first, last): from first to last, a string that also
-    starts elsewhere begins at every byte.  Spans may overlap or touch.
+    Undecided runs are marked ``open``, and with them one example of each
+    repeated run that has the same core.
     """
-    if length < MIN_LENGTH:
-        raise ValueError(f"strings must be at least {MIN_LENGTH} bytes long")
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    long_texts = texts.where(F.octet_length("text") >= length)
-    runs = written(long_texts.mapInPandas(_find_runs(length), "doc_id long, first int, last int, core long, extent_a long, extent_b long"), "runs")
     cores = runs.groupBy("core").count().where("count > 1").select("core")
     tied = written(runs.join(cores, "core", "left_semi"), "tied-runs")
     extent = ["extent_a", "extent_b"]
@@ -182,16 +189,36 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
              .where("times > 1").drop("times"))
     judged = written(
         tied.join(again, extent, "left")
-        .select("doc_id", "first", "last", "core", F.col("example").isNotNull().alias("whole"),
+        .select("doc_id", "first", "last", "phase", "core", F.col("example").isNotNull().alias("whole"),
                 F.coalesce(F.col("example") == F.struct("doc_id", "first"), F.lit(False)).alias("example")), "judged-runs")
-    open_cores = judged.where("NOT whole").select("core").distinct()
-    edges = (judged.where("NOT whole OR example").join(open_cores, "core", "left_semi")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-    suffixes = written(long_texts.join(edges, "doc_id").mapInPandas(_hash_suffixes(length), "doc_id long, at int, a long, b long"), "edge-suffixes")
-    equal = suffixes.groupBy("a", "b").count().where("count > 1").select("a", "b")
-    single = suffixes.join(equal, ["a", "b"], "left_semi").select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
-    return (judged.where("whole").select("doc_id", "first", "last").union(single)
-            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    open_cores = judged.where("NOT whole").select("core").distinct().withColumn("open", F.lit(True))
+    return (judged.join(open_cores, "core", "left")
+            .select("doc_id", "first", "last", "phase", "whole", (F.col("open").isNotNull() & (~F.col("whole") | F.col("example"))).alias("open")))
+
+
+def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, spans) of documents holding a string of ``length`` bytes that also starts elsewhere.
+
+    ``spans`` lists (first, last): from first to last, a string that also
+    starts elsewhere begins at every byte.  Spans may overlap or touch.
+    """
+    if length < MIN_LENGTH:
+        raise ValueError(f"strings must be at least {MIN_LENGTH} bytes long")
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = texts.where(F.octet_length("text") >= length)
+
+    def undecided(judged: DataFrame) -> DataFrame:
+        return judged.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "phase")).alias("runs"))
+
+    long_runs = _judged(written(texts.mapInPandas(_find_runs(length), RUN_SCHEMA), "runs"))
+    left = written(texts.join(undecided(long_runs), "doc_id"), "undecided-texts")
+    short_runs = _judged(written(left.mapInArrow(_cut_runs(length, SHORT_RUN), RUN_SCHEMA), "short-runs"))
+    suffixes = written(left.drop("runs").join(undecided(short_runs), "doc_id").mapInArrow(_cut_runs(length, 1), RUN_SCHEMA)
+                       .select("doc_id", "first", "last", "extent_a", "extent_b"), "suffixes")
+    equal = suffixes.groupBy("extent_a", "extent_b").count().where("count > 1").drop("count")
+    single = suffixes.join(equal, ["extent_a", "extent_b"], "left_semi")
+    spans = [found.select("doc_id", "first", "last") for found in (long_runs.where("whole"), short_runs.where("whole"), single)]
+    return spans[0].union(spans[1]).union(spans[2]).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def _cut(length: int):
