@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UNDETERMINED = "und"
 GRAM_SLOTS = 1 << 14
 # Characters handled at a time.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 EM_STEPS = 10
 MAX_LANGUAGES = 3
 # A further language must raise the log-likelihood by this many times log(number of trigrams).
@@ -87,24 +87,24 @@ def _mixtures(model: LanguageModel, texts: list[str]) -> np.ndarray:
         sizes.append(len(own))
     starts = np.cumsum([0, *sizes[:-1]])
     doc = np.repeat(np.arange(len(texts)), sizes)
-    likely = model.grams[:, np.concatenate(slots)]
-    count = np.concatenate(counts).astype(float)
+    likely = model.grams.astype(np.float32)[:, np.concatenate(slots)]
+    count = np.concatenate(counts).astype(np.float32)
     total = np.add.reduceat(count, starts)
 
-    def fitted(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        for _ in range(EM_STEPS):
+    def fitted(share: np.ndarray, steps: int = EM_STEPS) -> tuple[np.ndarray, np.ndarray]:
+        for _ in range(steps):
             part = share[:, doc] * likely
             part *= count / part.sum(axis=0)
             share = np.add.reduceat(part, starts, axis=1) / total
         return share, np.add.reduceat(count * np.log((share[:, doc] * likely).sum(axis=0)), starts)
 
     n = len(model.languages)
-    everything, _ = fitted(np.full((n, len(texts)), 1 / n))
+    everything, _ = fitted(np.full((n, len(texts)), 1 / n, np.float32))
     place = np.argsort(np.argsort(-everything, axis=0, kind="stable"), axis=0)
     best, best_value = np.zeros_like(everything), np.full(len(texts), -np.inf)
     for size in range(1, min(n, MAX_LANGUAGES) + 1):
         start = np.where(place < size, np.maximum(everything, 1e-6), 0)
-        share, value = fitted(start / start.sum(axis=0))
+        share, value = fitted((start / start.sum(axis=0)).astype(np.float32), EM_STEPS if size > 1 else 0)
         value = value - PENALTY * (size - 1) * np.log(total)
         better = value > best_value
         best[:, better], best_value[better] = share[:, better], value[better]

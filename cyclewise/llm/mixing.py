@@ -18,7 +18,7 @@ from cyclewise.llm.corpus import whole_text, written
 from cyclewise.session import broadcast_if_small
 
 # A leaf's documents are summed in 2^SLOT_BITS slices of their seeded order before any are compared one by one.
-SLOT_BITS = 16
+SLOT_BITS = 12
 
 
 def estimated_tokens(text: Column) -> Column:

@@ -40,7 +40,7 @@ from cyclewise.llm.corpus import schema_with, whole_text, written
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bytes of text whose suffixes are handled at a time.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 # An anchor is the smallest of this many successive hashes of strings this long.
 ANCHOR_CHOICES, ANCHOR_BYTES = 320, 32
 # Undecided runs are cut into runs of this many suffixes.
@@ -180,18 +180,19 @@ def _judged(runs: DataFrame) -> DataFrame:
     """``runs`` that may repeat, with ``whole`` where all of a run does.
 
     Undecided runs are marked ``open``, and with them one example of each
-    repeated run that has the same core.
+    repeated run that has the same core.  The counts are written before they
+    are joined, so that Spark can split the rows of a very common core.
     """
-    cores = runs.groupBy("core").count().where("count > 1").select("core")
+    cores = written(runs.groupBy("core").count().where("count > 1").select("core"), "cores")
     tied = written(runs.join(cores, "core", "left_semi"), "tied-runs")
     extent = ["extent_a", "extent_b"]
-    again = (tied.groupBy(*extent).agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first")).alias("example"))
-             .where("times > 1").drop("times"))
+    again = written(tied.groupBy(*extent).agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first")).alias("example"))
+                    .where("times > 1").drop("times"), "repeated-runs")
     judged = written(
         tied.join(again, extent, "left")
         .select("doc_id", "first", "last", "phase", "core", F.col("example").isNotNull().alias("whole"),
                 F.coalesce(F.col("example") == F.struct("doc_id", "first"), F.lit(False)).alias("example")), "judged-runs")
-    open_cores = judged.where("NOT whole").select("core").distinct().withColumn("open", F.lit(True))
+    open_cores = written(judged.where("NOT whole").select("core").distinct().withColumn("open", F.lit(True)), "open-cores")
     return (judged.join(open_cores, "core", "left")
             .select("doc_id", "first", "last", "phase", "whole", (F.col("open").isNotNull() & (~F.col("whole") | F.col("example"))).alias("open")))
 
@@ -215,7 +216,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     short_runs = _judged(written(left.mapInArrow(_cut_runs(length, SHORT_RUN), RUN_SCHEMA), "short-runs"))
     suffixes = written(left.drop("runs").join(undecided(short_runs), "doc_id").mapInArrow(_cut_runs(length, 1), RUN_SCHEMA)
                        .select("doc_id", "first", "last", "extent_a", "extent_b"), "suffixes")
-    equal = suffixes.groupBy("extent_a", "extent_b").count().where("count > 1").drop("count")
+    equal = written(suffixes.groupBy("extent_a", "extent_b").count().where("count > 1").drop("count"), "repeated-suffixes")
     single = suffixes.join(equal, ["extent_a", "extent_b"], "left_semi")
     spans = [found.select("doc_id", "first", "last") for found in (long_runs.where("whole"), short_runs.where("whole"), single)]
     return spans[0].union(spans[1]).union(spans[2]).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
