@@ -1,4 +1,4 @@
-"""Binding raw CSV lines to their header and typing them into trip rows."""
+"""Typing the text fields of landed CSV lines into trip rows, and reports on CSV headers."""
 
 from __future__ import annotations
 
@@ -22,8 +22,6 @@ from cyclewise.functions import (
     parse_whole_number,
     source_month,
 )
-from cyclewise.session import broadcast_if_small
-from cyclewise.sources.landing import REQUIRED_COLUMNS, header_verdicts
 
 # Converted trip rows: where each line came from, then its typed trip values.
 TRIP_ROW_SCHEMA = StructType([
@@ -47,55 +45,25 @@ TRIP_ROW_SCHEMA = StructType([
 ])
 TRIP_ROW_COLUMNS = TRIP_ROW_SCHEMA.fieldNames()
 
-# Widest CSV row the field splitter reads; later fields are never among the trip columns.
-MAX_FIELDS = 32
-_FIELDS_DDL = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
-
-
-def headers_of(lines: DataFrame) -> DataFrame:
-    """Gate verdicts for every CSV, from the header rows (line 0) of extracted lines."""
-    return header_verdicts(lines.where(F.col("line_no") == 0).select("path", "member", "header_fields"))
-
-
 def rejected_files(headers: DataFrame) -> DataFrame:
-    """CSVs the gate rejects, with the reason spelled out."""
-    reason = F.concat_ws(
+    """CSVs that the gate rejects and archives that cannot be read, with the reason spelled out."""
+    reason = F.when(F.col("damage").isNotNull(), F.col("damage")).otherwise(F.concat_ws(
         "; ",
         F.when(F.col("missing") != "", F.concat(F.lit("missing: "), F.col("missing"))),
         F.when(F.col("extra") != "", F.concat(F.lit("extra: "), F.col("extra"))),
         F.when((F.col("missing") == "") & (F.col("extra") == ""), F.lit("repeated columns")),
-    )
+    ))
     return headers.where(~F.col("accepted")).select("path", "member", "header", reason.alias("reason"))
 
 
-def typed_trip_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines of accepted CSVs, fields bound by header name and cast once.
-
-    The header table has one row per CSV and is broadcast after a size
-    check, so data lines never shuffle.  Empty text and unparseable
-    numbers become NULL.
-    """
-    layout = headers.where(F.col("accepted")).select(
-        "path", "member",
-        source_month(file_name("member")).alias("source_month"),
-        *[F.array_position("names", c).cast("int").alias(f"pos_{c}") for c in REQUIRED_COLUMNS],
-    )
-    layout, _ = broadcast_if_small(layout)
-    data = lines.where(F.col("line_no") > 0).join(layout, ["path", "member"])
-    fields = F.from_csv("line", _FIELDS_DDL, {"escape": '"', "mode": "PERMISSIVE"})
-    split = data.select("*", fields.alias("fields")).select(
-        "*", F.array(*[F.col(f"fields.f{i}") for i in range(MAX_FIELDS)]).alias("arr"))
-    bound = split.select(
-        "path", "member", "line_no", "source_month",
-        *[F.when(F.col(f"pos_{c}") > 0, F.try_element_at("arr", F.col(f"pos_{c}"))).alias(f"raw_{c}")
-          for c in REQUIRED_COLUMNS])
-
+def typed_trip_rows(lines: DataFrame) -> DataFrame:
+    """Trip fields given as text, cast once.  Empty text and unparseable numbers become NULL."""
     def raw(name: str):
-        value = F.col(f"raw_{name}")
+        value = F.col(name)
         return F.when(value != "", value)
 
-    return bound.select(
-        "path", "member", "line_no", "source_month",
+    return lines.select(
+        "path", "member", "line_no", source_month(file_name("member")).alias("source_month"),
         parse_whole_number(raw("tripduration"), "bigint").alias("duration_s"),
         parse_trip_time(raw("starttime")).alias("started_at"),
         parse_trip_time(raw("stoptime")).alias("ended_at"),

@@ -114,10 +114,7 @@ def station_location_check(locations: DataFrame, stations: DataFrame) -> DataFra
         F.first("lat", ignorenulls=True).alias("snapshot_lat"),
         F.first("lon", ignorenulls=True).alias("snapshot_lon"),
         F.max("offset").alias("max_offset_mi"),
-    ).select("station_id", "trips", "positions",
-             F.when(F.col("snapshot_lon").isNotNull(), F.col("snapshot_lat")).alias("snapshot_lat"),
-             F.when(F.col("snapshot_lat").isNotNull(), F.col("snapshot_lon")).alias("snapshot_lon"),
-             "max_offset_mi")
+    ).select("station_id", "trips", "positions", "snapshot_lat", "snapshot_lon", "max_offset_mi")
 
 
 def unknown_station_trips(locations: DataFrame, stations: DataFrame) -> DataFrame:

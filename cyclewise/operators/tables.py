@@ -40,12 +40,6 @@ WIDE_COLUMNS = [
 ]
 JOIN_KEYS = ["start_station_id", "end_station_id", "started_at", "ended_at"]
 
-# Rider-table rules in the order they are checked; the first broken one names a rejected row.
-REJECTION_RULES = (
-    "bad_start_time", "bad_stop_time", "missing_station", "missing_duration", "missing_bike",
-    "missing_user_type", "bad_birth_year", "bad_gender", "age_out_of_range",
-)
-
 
 def where_parsed(df: DataFrame, condition: Column) -> DataFrame:
     """Filter rows on columns that were parsed from text, without parsing twice.
@@ -123,14 +117,10 @@ def _facts_from_parsed(df: DataFrame, max_age: int) -> DataFrame:
     )
 
 
-def trip_facts(current: DataFrame, max_age: int = AGE_BANDS[-1][0]) -> DataFrame:
-    """Every current landed row, parsed and cleaned, with all derived trip columns.
-
-    This is the superset that the rider, location, wide and report frames
-    select from.  It keeps ``duration_s`` so that sums stay exact integers,
-    and ``reason``, the first rider-table rule the row breaks.
-    """
-    parsed = current.select(
+def parsed_trips(current: DataFrame) -> DataFrame:
+    """Every current landed row with its trip columns parsed and cleaned, and the delivery it came in."""
+    return current.select(
+        "source_file", "landed_at",
         source_month_of_file("source_file").alias("source_month"),
         F.col("tripduration").alias("duration_s"),
         parse_trip_time("starttime").alias("started_at"),
@@ -144,7 +134,16 @@ def trip_facts(current: DataFrame, max_age: int = AGE_BANDS[-1][0]) -> DataFrame
         parse_whole_number("birth_year", "int").alias("birth_year"),
         F.col("gender").alias("gender_code"),
     )
-    return _facts_from_parsed(parsed, max_age)
+
+
+def trip_facts(current: DataFrame, max_age: int = AGE_BANDS[-1][0]) -> DataFrame:
+    """Every current landed row, parsed and cleaned, with all derived trip columns.
+
+    This is the superset that the rider, location, wide and report frames
+    select from.  It keeps ``duration_s`` so that sums stay exact integers,
+    and ``reason``, the first rider-table rule the row breaks.
+    """
+    return _facts_from_parsed(parsed_trips(current), max_age)
 
 
 def typed_trip_facts(trips: DataFrame, max_age: int = AGE_BANDS[-1][0]) -> DataFrame:

@@ -7,6 +7,8 @@ a job writes or a caller collects.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewise.operators.tables import (
@@ -16,7 +18,7 @@ from cyclewise.operators.tables import (
     trip_outer_join,
     wide_trip_table,
 )
-from cyclewise.session import app_dir
+from cyclewise.session import app_dir, shared_dir
 from cyclewise.sources.rides import current_rides, read_rides, read_stations
 
 
@@ -60,3 +62,9 @@ def joined(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_path(spark: SparkSession, name: str) -> str:
     """Stable folder of a stored table of this application under the shared folder."""
     return f"{app_dir(spark)}/tables/{name}"
+
+
+def lasting_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder of a store that belongs to a data folder and is found again by later applications."""
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/cyclewise/stores/{name}-{key}"

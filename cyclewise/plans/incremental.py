@@ -34,32 +34,28 @@ def _completions(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def ingest_pending(spark: SparkSession, landing: DataFrame, store: str,
-                   max_files_per_batch: int | None = None, stop_after_batches: int | None = None) -> int:
+                   max_bytes_per_batch: int | None = None, stop_after_batches: int | None = None) -> int:
     """Convert landing files whose path has no completion record yet; return batches run.
 
-    Pending paths are spread over ``ceil(pending / max_files_per_batch)``
-    batches by a hash of the path, so no global ordering is needed.
-    ``stop_after_batches`` ends the run early, as an interrupted run would.
+    What is pending is found from paths and lengths alone.  It is
+    converted in one batch, or spread by a hash of the path over as many batches as
+    ``max_bytes_per_batch`` asks for.  ``stop_after_batches`` ends the
+    run early, as an interrupted run would.
     """
     done = _completions(spark, store)
     pending = landing if done is None else landing.join(done.select("path"), "path", "left_anti")
-    n_files = pending.select(F.count(F.lit(1))).first()[0]
-    if n_files == 0:
+    n_bytes = pending.select(F.sum(F.coalesce("length", F.lit(0)))).first()[0]
+    if n_bytes is None:
         return 0
-    n_batches = 1 if not max_files_per_batch else -(-n_files // max_files_per_batch)
+    n_batches = 1 if not max_bytes_per_batch else max(1, -(-n_bytes // max_bytes_per_batch))
     bucket = F.pmod(F.xxhash64("path"), F.lit(n_batches))
-    # Only the ids of non-empty buckets reach the driver: at most one number per batch.
+    # Only the numbers of non-empty buckets reach the driver: at most one per batch.
     buckets = sorted(r[0] for r in pending.select(bucket.alias("b")).distinct().collect())
-    ran = 0
-    for b in buckets:
+    for ran, b in enumerate(buckets[:stop_after_batches], 1):
         files = pending.where(bucket == b)
         batch = uuid.uuid4().hex
         convert_landing(spark, files, f"{store}/data/batch={batch}", f"{store}/rejects/batch={batch}")
-        (files.select("path", F.lit(batch).alias("batch")).coalesce(1)
-         .write.mode("overwrite").parquet(f"{store}/completed/batch={batch}"))
-        ran += 1
-        if stop_after_batches is not None and ran >= stop_after_batches:
-            break
+        files.select("path", F.lit(batch).alias("batch")).write.mode("overwrite").parquet(f"{store}/completed/batch={batch}")
     return ran
 
 
@@ -79,10 +75,13 @@ def read_ingested(spark: SparkSession, store: str) -> DataFrame:
 
 
 def incremental_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest part of the landing folder, stop, restart to completion, rerun; return the rows."""
-    store = c.table_path(spark, f"incremental-{uuid.uuid4().hex[:8]}")
+    """Ingest about half of the new landing files, stop, and restart to completion; return all ingested rows.
+
+    The store belongs to the data folder, so a later call takes in only files that are new by then.
+    """
+    store = c.lasting_path(spark, "incremental", data_dir)
     landing = read_landing(spark, c.landing_files_path(data_dir))
-    ingest_pending(spark, landing, store, max_files_per_batch=3, stop_after_batches=1)
-    ingest_pending(spark, landing, store, max_files_per_batch=3)
-    ingest_pending(spark, landing, store, max_files_per_batch=3)
+    half = landing.select(F.sum("length")).first()[0]
+    ingest_pending(spark, landing, store, max_bytes_per_batch=(half or 0) // 2 + 1, stop_after_batches=1)
+    ingest_pending(spark, landing, store)
     return read_ingested(spark, store)

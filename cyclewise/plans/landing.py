@@ -1,8 +1,7 @@
 """Jobs over the raw landing folder: listing, gating and converting CSV and ZIP files.
 
-The conversion extracts lines once into a checkpoint in the shared
-folder, so the Python pass over file contents runs a single time; the
-header table, the rejects report and the typed rows all read from it.
+The conversion reads each file once, straight into typed rows.  The report
+on rejected files looks at headers only.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cyclewise.operators import ingest, reports
 from cyclewise.operators.tables import (
@@ -22,7 +20,6 @@ from cyclewise.operators.tables import (
 from cyclewise.plans import common as c
 from cyclewise.plans.storage import register_table, write_and_register, write_table
 from cyclewise.sources import landing as src
-from cyclewise.session import cut_lineage
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +35,12 @@ def convert_landing(spark: SparkSession, landing: DataFrame, trips_path: str, re
                     mode: str = "overwrite", partition_by=("source_month",)) -> DataFrame:
     """Convert landing files to typed trip Parquet partitioned by month; report rejects.
 
-    Returns the rejects report.  The extracted lines are checkpointed, so
-    an executor lost later in the job does not re-open the archives.
+    Returns the rejects report, read back.
     """
-    lines = cut_lineage(src.extract_lines(landing))
-    headers = ingest.headers_of(lines)
-    rows = ingest.typed_trip_rows(lines, headers)
-    write_table(rows, trips_path, partition_by=partition_by, mode=mode)
-    rejects = ingest.rejected_files(headers)
+    write_table(ingest.typed_trip_rows(src.extract_trips(landing)), trips_path, partition_by=partition_by, mode=mode)
+    rejects = ingest.rejected_files(src.header_verdicts(src.list_headers(landing)))
     rejects.write.mode(mode).parquet(rejects_path)
-    return rejects
+    return spark.read.schema(rejects.schema).parquet(rejects_path)
 
 
 def landing_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +59,7 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    members = src.list_members(_landing(spark, data_dir)).where(F.col("is_csv"))
-    return src.header_verdicts(members.select("path", "member", "header_fields"))
+    return src.header_verdicts(src.list_headers(_landing(spark, data_dir)).where("damage IS NULL"))
 
 
 def header_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Writing, replacing and registering stored tables.
 
-Tables are Parquet folders partitioned by month.  A full build replaces
-the folder; a monthly load replaces only the months it carries (dynamic
+Tables are Parquet folders partitioned by month.  A full build writes a
+new folder and repoints the catalog; a monthly load replaces only the months it carries (dynamic
 partition overwrite).  Registration happens after the write completes,
 so a reader never sees a catalog entry pointing at a half-written table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from cyclewise.session import DEFAULT_DATABASE, ensure_database
 # Upper bound of rows per output file, so one hot month never makes one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Folders written by this run for each registered table, oldest first.
+_VERSIONS: dict[tuple[str, str], list[str]] = {}
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("source_month",),
                 mode: str = "overwrite", replace_partitions_only: bool = False,
@@ -61,10 +65,25 @@ def register_table(spark: SparkSession, name: str, path: str, df_schema,
     return full
 
 
+def _drop_older(spark: SparkSession, name: str, path: str) -> None:
+    """Remove the versions of a table that this run wrote before the last two."""
+    versions = _VERSIONS.setdefault((spark.sparkContext.applicationId, name), [])
+    versions.append(path)
+    while len(versions) > 2:
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(versions.pop(0))
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+
 def write_and_register(spark: SparkSession, df: DataFrame, name: str, path: str,
                        partition_by: Sequence[str] = ("source_month",),
                        database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Write a table, register it once the write is done, and return it read back."""
-    write_table(df, path, partition_by)
-    full = register_table(spark, name, path, df.schema, partition_by, database=database)
-    return spark.table(full).select(*df.columns)
+    """Write a table into a new folder under ``path``, point the catalog to it and return it read back.
+
+    A failed write leaves the registered table as it was, and results read
+    from the version before stay readable.
+    """
+    version = f"{path}/{uuid.uuid4().hex}"
+    write_table(df, version, partition_by)
+    register_table(spark, name, version, df.schema, partition_by, database=database)
+    _drop_older(spark, qualified(name, database), version)
+    return spark.read.schema(df.schema).parquet(version).select(*df.columns)

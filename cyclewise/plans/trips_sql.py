@@ -315,8 +315,7 @@ STATION_LOCATION_CHECK = BASE + f"""
         LEFT JOIN stations s ON f.start_station_id = s.station_id
         WHERE f.start_station_id IS NOT NULL AND f.start_lat IS NOT NULL AND f.start_lon IS NOT NULL)
 SELECT station_id, count(*) AS trips, count(DISTINCT (start_lat, start_lon)) AS positions,
-  CASE WHEN any_value(lon) IS NOT NULL THEN any_value(lat) END AS snapshot_lat,
-  CASE WHEN any_value(lat) IS NOT NULL THEN any_value(lon) END AS snapshot_lon,
+  any_value(lat) AS snapshot_lat, any_value(lon) AS snapshot_lon,
   max({_haversine('start_lat', 'start_lon', 'lat', 'lon')}) AS max_offset_mi
 FROM t GROUP BY 1"""
 

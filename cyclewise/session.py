@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +33,6 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A folder for one job of this application under the shared folder."""
-    app = spark.sparkContext.applicationId
-    return f"{shared_dir(spark)}/cyclewise/{app}/{job}-{uuid.uuid4().hex[:8]}"
-
-
 def app_dir(spark: SparkSession) -> str:
     """This application's stable folder under the shared folder."""
     return f"{shared_dir(spark)}/cyclewise/{spark.sparkContext.applicationId}"

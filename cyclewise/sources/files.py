@@ -23,7 +23,7 @@ from cyclewise.functions import (
     parse_whole_number,
     source_month,
 )
-from cyclewise.sources.landing import header_verdicts, list_members
+from cyclewise.sources.landing import header_verdicts, list_headers
 
 
 def list_folder(spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = False) -> DataFrame:
@@ -42,8 +42,8 @@ def csv_layouts(files: DataFrame) -> DataFrame:
     One row per distinct header: its original field names, normalised
     names, whether the gate accepts it, and the paths carrying it.
     """
-    members = list_members(files).where(~F.col("in_zip") & F.col("is_csv"))
-    verdicts = header_verdicts(members.select("path", "member", "header_fields"))
+    headers = list_headers(files).where(F.col("damage").isNull() & (F.col("member") == file_name("path")))
+    verdicts = header_verdicts(headers)
     return verdicts.groupBy("header_fields").agg(
         F.first("names").alias("names"), F.first("accepted").alias("accepted"),
         F.sort_array(F.collect_list("path")).alias("paths"))

@@ -1,9 +1,9 @@
 """Raw files in the landing folder: ZIP archives and CSV text as binary rows.
 
-Only opening archives and splitting text into lines runs in Python, in
-``mapInPandas`` on the executors, one file at a time and yielding lines
-in bounded batches.  Header normalisation, the acceptance gate, field
-splitting (``from_csv``) and typing all run in the JVM.
+Opening archives and picking the trip fields of each line by header name
+runs in Python, in ``mapInPandas`` on the executors, one file at a time
+and yielding rows in bounded batches.  Typing and the reports on headers
+run in the JVM.
 
 Each landing row is one file: ``path``, ``modified_at``, ``length`` and
 its bytes in ``content``, as a binary-file listing gives them.
@@ -15,6 +15,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -41,15 +42,6 @@ LANDING_SCHEMA = StructType([
     StructField("content", BinaryType()),
 ])
 
-# One extracted line of a CSV: line_no 0 carries the header and its parsed fields.
-LINE_SCHEMA = StructType([
-    StructField("path", StringType()),
-    StructField("member", StringType()),
-    StructField("line_no", LongType()),
-    StructField("line", StringType()),
-    StructField("header_fields", ArrayType(StringType())),
-])
-
 # One CSV found in the landing folder (a plain file or an archive member).
 MEMBER_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -58,7 +50,14 @@ MEMBER_SCHEMA = StructType([
     StructField("is_csv", BooleanType()),
     StructField("bytes", LongType()),
     StructField("data_lines", LongType()),
+])
+
+# The header of each CSV, and each archive that cannot be read, with what is wrong with it.
+HEADER_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("member", StringType()),
     StructField("header_fields", ArrayType(StringType())),
+    StructField("damage", StringType()),
 ])
 
 # The thirteen trip columns a CSV header must hold once normalised, in the legacy order.
@@ -77,6 +76,14 @@ STRICT_COLUMNS = [
 DROPPED_COLUMNS = ["startstationname", "endstationname", ""]
 STRICT_DROPPED = ["start station name", "end station name", ""]
 
+# One data line of an accepted CSV: where it stands and the text of its trip fields.
+TRIP_TEXT_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("member", StringType()),
+    StructField("line_no", LongType()),
+    *(StructField(name, StringType()) for name in REQUIRED_COLUMNS),
+])
+
 LINES_PER_BATCH = 20_000
 
 # The executor-side functions below use only the standard library and pandas; ship them
@@ -89,111 +96,137 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(path)
 
 
-def _is_zip(content: bytes | None) -> bool:
-    return content is not None and zipfile.is_zipfile(io.BytesIO(content))
+def _archive(content: bytes | None) -> zipfile.ZipFile | None:
+    try:
+        return zipfile.ZipFile(io.BytesIO(content or b""))
+    except zipfile.BadZipFile:
+        return None
 
 
 def _csv_sources(path: str, content: bytes | None):
-    """(member, in_zip, is_csv, size, binary stream opener) for each CSV source of a file."""
+    """(member, in_zip, is_csv, size, binary stream opener) for each archive member or plain CSV of a file."""
     name = path.rsplit("/", 1)[-1]
-    if _is_zip(content):
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        for info in zf.infolist():
-            if info.is_dir():
-                continue
+    archive = _archive(content)
+    if archive is not None:
+        for info in archive.infolist():
             yield (info.filename, True, info.filename.lower().endswith(".csv"), info.file_size,
-                   lambda info=info: zf.open(info))
+                   lambda info=info: archive.open(info))
     elif name.lower().endswith(".csv") and content is not None:
         yield name, False, True, len(content), lambda: io.BytesIO(content)
 
 
+def _damage(opener) -> str | None:
+    """Why a member cannot be read to its end, if so."""
+    try:
+        with opener() as raw:
+            while raw.read(1 << 20):
+                pass
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as error:
+        return f"unreadable: {error}"
+    return None
+
+
 def _lines(opener) -> Iterator[str]:
-    """Text lines without line ends; a byte-order mark is dropped; CRLF counts as one break."""
+    """Text lines ended by LF or CRLF; a byte-order mark is dropped and a lone CR is text."""
     with opener() as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
-        for line in text:
-            yield line.rstrip("\r\n")
+        for line in io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n"):
+            yield line.removesuffix("\n").removesuffix("\r")
 
 
-def _header_fields(line: str) -> list[str]:
-    return next(csv.reader([line]), [])
+def _fields(line: str) -> list[str]:
+    if '"' not in line:
+        return line.split(",")
+    try:
+        return next(csv.reader([line]), [])
+    except csv.Error:  # a lone CR outside quotes
+        return next(csv.reader([line.replace("\r", " ")]), [])
 
 
-def _extract_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per CSV source: its header (line 0, with fields) and every non-empty data line."""
-    out: dict[str, list] = {k: [] for k in LINE_SCHEMA.fieldNames()}
+def trip_positions(header: list[str]) -> list[int] | None:
+    """Where each of the thirteen trip columns stands, or None if the header does not hold exactly these."""
+    names = ["".join(h.lower().split()) for h in header]
+    if sorted(n for n in names if n not in DROPPED_COLUMNS) != sorted(REQUIRED_COLUMNS):
+        return None
+    return [names.index(c) for c in REQUIRED_COLUMNS]
 
-    def flush():
-        frame = pd.DataFrame(out)
-        for v in out.values():
-            v.clear()
-        return frame
 
+def _extract_trips(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The trip fields of every non-empty data line of the accepted CSVs."""
+    csv.field_size_limit(sys.maxsize)
+    rows: list[tuple] = []
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for member, _, is_csv, _, opener in _csv_sources(path, content):
-                if not is_csv:
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            for member, in_zip, is_csv, _, opener in _csv_sources(path, content):
+                if not is_csv or (in_zip and _damage(opener)):
+                    continue
+                lines = _lines(opener)
+                places = trip_positions(_fields(next(lines, "")))
+                if places is None:
                     continue
-                n = -1
-                for line in _lines(opener):
-                    if n == -1:
-                        row = (path, member, 0, line, _header_fields(line))
-                        n = 0
-                    elif line.strip() == "":
-                        continue
-                    else:
-                        n += 1
-                        row = (path, member, n, line, None)
-                    for k, v in zip(out, row):
-                        out[k].append(v)
-                    if len(out["path"]) >= LINES_PER_BATCH:
-                        yield flush()
-    if out["path"]:
-        yield flush()
+                for number, line in enumerate(filter(None, lines), 1):
+                    fields = _fields(line)
+                    rows.append((path, member, number, *(fields[i] if i < len(fields) else None for i in places)))
+                    if len(rows) >= LINES_PER_BATCH:
+                        yield pd.DataFrame(rows, columns=TRIP_TEXT_SCHEMA.fieldNames())
+                        rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=TRIP_TEXT_SCHEMA.fieldNames())
 
 
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per archive member and per plain CSV, with size, data lines and header."""
+    """One row per archive member and per plain CSV, with size and data lines (none if it cannot be read)."""
     for batch in batches:
         rows = []
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch["path"], batch["content"], strict=True):
             for member, in_zip, is_csv, size, opener in _csv_sources(path, content):
-                header, data = None, 0
-                for i, line in enumerate(_lines(opener)):
-                    if i == 0:
-                        header = _header_fields(line)
-                    elif line.strip() != "":
-                        data += 1
-                rows.append((path, member, in_zip, is_csv, size, data, header))
-        yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames())
+                lines = None if in_zip and _damage(opener) else sum(1 for i, line in enumerate(_lines(opener)) if i and line)
+                rows.append((path, member, in_zip, is_csv, size, lines))
+        yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames()).astype({"data_lines": "Int64"})
+
+
+def _list_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The first line of each CSV; the rest is read only where an archive has to be checked for damage."""
+    csv.field_size_limit(sys.maxsize)
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            if content is not None and _archive(content) is None and zipfile.is_zipfile(io.BytesIO(content)):
+                rows.append((path, None, None, "unreadable: damaged archive"))
+            for member, in_zip, is_csv, _, opener in _csv_sources(path, content):
+                if is_csv:
+                    damage = _damage(opener) if in_zip else None
+                    rows.append((path, member, None if damage else _fields(next(_lines(opener), "")), damage))
+        yield pd.DataFrame(rows, columns=HEADER_SCHEMA.fieldNames())
 
 
 def _zip_flags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"path": batch["path"], "is_zip": [_is_zip(c) for c in batch["content"]]})
+        yield batch.drop(columns="content").assign(is_zip=[_archive(c) is not None for c in batch["content"]])
 
 
-def extract_lines(landing: DataFrame) -> DataFrame:
-    """Header and non-empty data lines of every CSV source in the landing files."""
-    return landing.select("path", "content").mapInPandas(_extract_lines, LINE_SCHEMA)
+def extract_trips(landing: DataFrame) -> DataFrame:
+    """The trip fields, as text, of every data line in the accepted CSVs of the landing files."""
+    return landing.select("path", "content").mapInPandas(_extract_trips, TRIP_TEXT_SCHEMA)
 
 
 def list_members(landing: DataFrame) -> DataFrame:
-    """Every archive member and plain CSV with its size, data-line count and header fields."""
+    """Every archive member and plain CSV with its size and data-line count."""
     return landing.select("path", "content").mapInPandas(_list_members, MEMBER_SCHEMA)
 
 
+def list_headers(landing: DataFrame) -> DataFrame:
+    """The header fields of every CSV, and what is unreadable."""
+    return landing.select("path", "content").mapInPandas(_list_headers, HEADER_SCHEMA)
+
+
 def file_manifest(landing: DataFrame) -> DataFrame:
     """Each landing file with its name, stem, month and kind (zip, csv or other)."""
-    flags = landing.select("path", "content").mapInPandas(
-        _zip_flags, StructType([StructField("path", StringType()), StructField("is_zip", BooleanType())]))
-    named = landing.select("path", "length", "modified_at", file_name("path").alias("file_name"))
-    j = named.join(flags, "path")
-    kind = (F.when(F.col("is_zip"), F.lit("zip"))
-            .when(F.lower("file_name").endswith(".csv"), F.lit("csv")).otherwise(F.lit("other")))
-    return j.select("path", "file_name", file_stem("file_name").alias("stem"),
-                    source_month("file_name").alias("source_month"), kind.alias("kind"),
-                    "length", "modified_at")
+    files = landing.select("path", "length", "modified_at", "content").mapInPandas(
+        _zip_flags, "path string, length long, modified_at timestamp_ntz, is_zip boolean")
+    kind = F.when(F.col("is_zip"), "zip").when(F.lower("file_name").endswith(".csv"), "csv").otherwise("other")
+    return files.withColumn("file_name", file_name("path")).select(
+        "path", "file_name", file_stem("file_name").alias("stem"), source_month("file_name").alias("source_month"),
+        kind.alias("kind"), "length", "modified_at")
 
 
 def normalized_names(fields: Column | str) -> Column:

@@ -8,8 +8,6 @@ restarts neither lose nor double rows.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from cyclewise.functions import parse_trip_time, source_month_of_file
 from cyclewise.operators.ingest import TRIP_ROW_COLUMNS, TRIP_ROW_SCHEMA
-from cyclewise.plans.common import table_path
+from cyclewise.plans.common import lasting_path
 from cyclewise.plans.landing import convert_landing
 from cyclewise.sources.landing import LANDING_SCHEMA
 from cyclewise.sources.rides import RIDES_SCHEMA
@@ -32,9 +30,12 @@ DELIVERY_STATE_SCHEMA = StructType([
 ])
 
 
-def _stream(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def _stream(spark: SparkSession, files: str, schema, files_per_batch: int | None) -> DataFrame:
+    """New files of a path pattern; a folder that matches gives its part files."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(files)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -60,10 +61,10 @@ def hourly_trip_counts(rides: DataFrame) -> DataFrame:
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "trips")
 
 
-def run_hourly_trip_counts(spark: SparkSession, folder: str, file_glob: str, out_path: str,
-                           checkpoint: str, files_per_batch: int = 1) -> None:
+def run_hourly_trip_counts(spark: SparkSession, files: str, out_path: str,
+                           checkpoint: str, files_per_batch: int | None = None) -> None:
     """Stream landed rows and keep hourly counts; each batch writes the windows it updated."""
-    counts = hourly_trip_counts(_stream(spark, folder, file_glob, RIDES_SCHEMA, files_per_batch))
+    counts = hourly_trip_counts(_stream(spark, files, RIDES_SCHEMA, files_per_batch))
     _run(counts.writeStream.outputMode("update").foreachBatch(
         lambda df, bid: _write_batch(df, out_path, bid)), checkpoint)
 
@@ -78,14 +79,14 @@ def read_hourly_trip_counts(spark: SparkSession, out_path: str) -> DataFrame:
 
 # ---- landing files ----------------------------------------------------------------------------
 
-def run_landing_stream(spark: SparkSession, folder: str, file_glob: str, table_path: str,
-                       rejects_path: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def run_landing_stream(spark: SparkSession, files: str, table_path: str,
+                       rejects_path: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Ingest arriving landing files, appending each batch's accepted trip rows to the table."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
         convert_landing(spark, batch, f"{table_path}/batch_id={batch_id}",
                         f"{rejects_path}/batch_id={batch_id}")
 
-    src = _stream(spark, folder, file_glob, LANDING_SCHEMA, files_per_batch)
+    src = _stream(spark, files, LANDING_SCHEMA, files_per_batch)
     _run(src.writeStream.foreachBatch(ingest), checkpoint)
 
 
@@ -115,8 +116,8 @@ def merge_delivery_counts(state: DataFrame | None, batch: DataFrame, version: in
         *per.columns, F.lit(version).cast("long").alias("version"))
 
 
-def run_delivery_stream(spark: SparkSession, folder: str, file_glob: str, state_path: str,
-                        checkpoint: str, files_per_batch: int = 1) -> None:
+def run_delivery_stream(spark: SparkSession, files: str, state_path: str,
+                        checkpoint: str, files_per_batch: int | None = None) -> None:
     """Stream landed rows and keep, per month, the row count of its latest delivery.
 
     The state is a versioned table: batch ``n`` reads the newest version
@@ -138,7 +139,7 @@ def run_delivery_stream(spark: SparkSession, folder: str, file_glob: str, state_
             prev, ["source_month", "source_file", "latest_landed_at", "trips"], "left_anti")
         _write_batch(changed.drop("version"), f"{state_path}/updates", batch_id)
 
-    src = _stream(spark, folder, file_glob, RIDES_SCHEMA, files_per_batch)
+    src = _stream(spark, files, RIDES_SCHEMA, files_per_batch)
     _run(src.writeStream.foreachBatch(step), checkpoint)
 
 
@@ -149,24 +150,30 @@ def read_delivery_counts(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 # ---- jobs over a data folder ------------------------------------------------------------------
+# Results and checkpoints belong to the data folder: a later call goes on where the last one stopped.
+
+def _arrivals(data_dir: str, table: str) -> str:
+    """A pattern that matches the table whether it is one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
+
 
 def hourly_trip_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed trip rows into hourly counts and return the final counts."""
-    base = table_path(spark, f"hourly_stream-{uuid.uuid4().hex[:8]}")
-    run_hourly_trip_counts(spark, data_dir, "rides.parquet", f"{base}/out", f"{base}/checkpoint")
+    base = lasting_path(spark, "hourly_stream", data_dir)
+    run_hourly_trip_counts(spark, _arrivals(data_dir, "rides"), f"{base}/out", f"{base}/checkpoint")
     return read_hourly_trip_counts(spark, f"{base}/out")
 
 
 def landing_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into the trip table and return its rows."""
-    base = table_path(spark, f"landing_stream-{uuid.uuid4().hex[:8]}")
-    run_landing_stream(spark, data_dir, "landing_files.parquet", f"{base}/trips", f"{base}/rejects",
+    base = lasting_path(spark, "landing_stream", data_dir)
+    run_landing_stream(spark, _arrivals(data_dir, "landing_files"), f"{base}/trips", f"{base}/rejects",
                        f"{base}/checkpoint")
     return read_landing_stream_table(spark, f"{base}/trips")
 
 
 def monthly_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed rows and return each month's latest-delivery row count."""
-    base = table_path(spark, f"delivery_stream-{uuid.uuid4().hex[:8]}")
-    run_delivery_stream(spark, data_dir, "rides.parquet", f"{base}/state", f"{base}/checkpoint")
+    base = lasting_path(spark, "delivery_stream", data_dir)
+    run_delivery_stream(spark, _arrivals(data_dir, "rides"), f"{base}/state", f"{base}/checkpoint")
     return read_delivery_counts(spark, f"{base}/state")

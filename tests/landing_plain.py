@@ -78,15 +78,14 @@ def _csvs(path: str, content: bytes):
         zf = None
     if zf is not None:
         for info in zf.infolist():
-            if not info.is_dir():
-                yield info.filename, True, zf.read(info)
+            yield info.filename, True, zf.read(info)
     elif name.lower().endswith(".csv"):
         yield name, False, content
 
 
 def _text_lines(data: bytes) -> list[str]:
     text = data.decode("utf-8-sig", errors="replace")
-    return [ln.rstrip("\r") for ln in text.split("\n")] if text else []
+    return [ln.removesuffix("\r") for ln in text.split("\n")] if text else []
 
 
 def expected_listing(landing_path: str):
@@ -96,7 +95,7 @@ def expected_listing(landing_path: str):
             lines = _text_lines(data)
             if lines and lines[-1] == "":
                 lines = lines[:-1]
-            rows.append((r["path"], member, len(data), sum(1 for x in lines[1:] if x.strip())))
+            rows.append((r["path"], member, len(data), sum(1 for x in lines[1:] if x)))
     return rows
 
 
@@ -120,7 +119,7 @@ def expected_trip_rows(landing_path: str):
             month = head if re.fullmatch(r"\d{6}", head) else None
             n = 0
             for line in lines[1:]:
-                if not line.strip():
+                if not line:
                     continue
                 n += 1
                 f = next(csv.reader([line]))

@@ -73,3 +73,40 @@ def test_migration_is_idempotent(spark, sf0001, scratch):
     once = m.migrate_legacy_names(spark, f"{sf0001}/rides.parquet", f"{scratch}/a")
     twice = m.migrate_legacy_names(spark, f"{scratch}/a", f"{scratch}/b")
     assert once.columns == twice.columns and once.exceptAll(twice).count() == 0
+
+
+def test_emptied_month_loses_its_rows(spark, scratch):
+    good = [_row("201805-x.parquet", dt.datetime(2018, 6, 1)), _row("201806-x.parquet", dt.datetime(2018, 7, 1), start="2018-06-02 08:00:00")]
+    # The month comes again without any valid trip.
+    bad = [_row("201805-x.parquet", dt.datetime(2018, 8, 1), start="junk")]
+    for i, months in enumerate((["201805"], None)):
+        path = f"{scratch}/riders{i}"
+        m.load_rider_months(spark, spark.createDataFrame(good, RIDES_SCHEMA), path)
+        m.load_rider_months(spark, spark.createDataFrame(good + bad, RIDES_SCHEMA), path, months)
+        assert [r["source_month"] for r in spark.read.schema(m.RIDER_SCHEMA_DDL).parquet(path).collect()] == ["201806"]
+
+
+def test_export_keeps_spaces(spark, scratch):
+    m.export_csv(spark.createDataFrame([(" Subscriber ",)], "user_type string"), f"{scratch}/csv")
+    assert m.read_csv_export(spark, f"{scratch}/csv", "user_type string").collect() == [(" Subscriber ",)]
+
+
+def test_rebuilt_table_leaves_earlier_result_readable(spark, sf0001):
+    first = trips.rider_table_build(spark, sf0001)
+    rows = first.count()
+    second = trips.rider_table_build(spark, sf0001)
+    assert first.count() == second.count() == spark.table("cyclewise.riders").count() == rows
+
+
+def test_appended_trips_hold_both_inputs(spark, sf0001):
+    both = m.append_landing_trips(spark, sf0001)
+    landed = current_rides(read_rides(spark, f"{sf0001}/rides.parquet")).count()
+    assert both.columns == sorted(both.columns) and dict(both.dtypes)["gender_code"] == "int"
+    assert both.where("path IS NULL AND source_file IS NOT NULL").count() == landed
+    assert both.where("path IS NOT NULL AND source_file IS NULL").count() == both.count() - landed > 0
+
+
+def test_reloaded_locations_equal_one_build(spark, sf0001):
+    rides = read_rides(spark, f"{sf0001}/rides.parquet")
+    assert_same_rows(m.reload_location_month(spark, sf0001), location_table(current_rides(rides)).toPandas())
+    assert spark.table("cyclewise.`201805location_table`").count() > 0

@@ -49,14 +49,25 @@ def test_streams_survive_restart_and_late_deliveries(spark, sf0001, scratch):
     os.makedirs(hold)
     for name in first[2:]:
         os.rename(f"{feed}/{name}", f"{hold}/{name}")
-    jobs.run_delivery_stream(spark, feed, "rides-*.parquet", f"{scratch}/state", f"{scratch}/ck1")
-    jobs.run_hourly_trip_counts(spark, feed, "rides-*.parquet", f"{scratch}/hourly", f"{scratch}/ck2")
+    jobs.run_delivery_stream(spark, f"{feed}/rides-*.parquet", f"{scratch}/state", f"{scratch}/ck1")
+    jobs.run_hourly_trip_counts(spark, f"{feed}/rides-*.parquet", f"{scratch}/hourly", f"{scratch}/ck2")
     for name in first[2:]:
         os.rename(f"{hold}/{name}", f"{feed}/{name}")
     for _ in range(2):
-        jobs.run_delivery_stream(spark, feed, "rides-*.parquet", f"{scratch}/state", f"{scratch}/ck1")
-        jobs.run_hourly_trip_counts(spark, feed, "rides-*.parquet", f"{scratch}/hourly", f"{scratch}/ck2")
+        jobs.run_delivery_stream(spark, f"{feed}/rides-*.parquet", f"{scratch}/state", f"{scratch}/ck1")
+        jobs.run_hourly_trip_counts(spark, f"{feed}/rides-*.parquet", f"{scratch}/hourly", f"{scratch}/ck2")
     assert_same_rows(jobs.read_delivery_counts(spark, f"{scratch}/state"),
                      duck(sf0001, sql.MONTHLY_DELIVERY_COUNTS))
     assert_same_rows(jobs.read_hourly_trip_counts(spark, f"{scratch}/hourly"),
                      duck(sf0001, sql.HOURLY_TRIP_COUNTS))
+
+
+def test_streams_read_folders_and_resume(spark, sf0001, scratch):
+    data = f"{scratch}/data"
+    spark.read.parquet(f"{sf0001}/rides.parquet").repartition(3).write.parquet(f"{data}/rides.parquet")
+    spark.read.parquet(f"{sf0001}/landing_files.parquet").repartition(3).write.parquet(f"{data}/landing_files.parquet")
+    landed = pd.DataFrame(expected_trip_rows(f"{sf0001}/landing_files.parquet"), columns=TRIP_ROW_COLUMNS)
+    for _ in range(2):
+        assert_same_rows(jobs.hourly_trip_counts_stream(spark, data), duck(sf0001, sql.HOURLY_TRIP_COUNTS))
+        assert_same_rows(jobs.monthly_delivery_stream(spark, data), duck(sf0001, sql.MONTHLY_DELIVERY_COUNTS))
+        assert_same_rows(jobs.landing_files_stream(spark, data), landed)
