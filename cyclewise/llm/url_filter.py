@@ -23,8 +23,8 @@ LONG_SEGMENT = 24
 MERGES = 2
 # Rates this many standard errors apart are different.
 DIFFERENT = 1.96
-# The prior counts as so many labelled urls; a template with this share of blocked ones is rejected.
-PRIOR_WEIGHT, REJECTED_SHARE = 5.0, 0.8
+# Every template starts with so many imagined urls, half of them blocked; one with this share of blocked urls is rejected.
+IMAGINED, REJECTED_SHARE = 5.0, 0.8
 
 
 @dataclass(frozen=True)
@@ -72,10 +72,9 @@ def learn_templates(urls: DataFrame) -> DataFrame:
                   .select("host", "template", "parent"))
         tree = (tree.join(merged, ["host", "template"], "left")
                 .select("host", "raw", F.coalesce("parent", "template").alias("template"), "labelled", "blocked"))
-    prior = tree.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("prior"))
     totals = tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    share = (F.col("blocked") + PRIOR_WEIGHT * F.coalesce("prior", F.lit(0.0))) / (F.col("labelled") + PRIOR_WEIGHT)
-    shares = totals.join(F.broadcast(prior)).select("host", "template", share.alias("blocked_share"))
+    share = (F.col("blocked") + IMAGINED / 2) / (F.col("labelled") + IMAGINED)
+    shares = totals.select("host", "template", share.alias("blocked_share"))
     return tree.select("host", "raw", "template").join(shares, ["host", "template"])
 
 
