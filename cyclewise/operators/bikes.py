@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cyclewise.functions import month_start, source_month_of_file
 from cyclewise.operators.tables import where_parsed
-from cyclewise.session import cut_lineage
 
 
 def bike_daily_usage(facts: DataFrame) -> DataFrame:
@@ -24,45 +23,29 @@ def bike_daily_usage(facts: DataFrame) -> DataFrame:
 def bike_rebalancing_moves(wide: DataFrame) -> DataFrame:
     """Per month, bike transitions and moves where a bike restarts elsewhere than it stopped.
 
-    A bike's trips are ordered by start, end and stations.  The ordering
-    is split into (bike, day) segments so that no single bike's whole
-    history has to sit in one task: consecutive trips inside a segment
-    pair up with a window, and each segment's first trip pairs with the
-    last trip of the bike's previous segment through a second window over
-    one row per segment.  One shuffle on (bike, day) serves both the exact
-    de-duplication and the in-segment window.  The job needs
-    ``spark.checkpoint.dir`` (see ``cyclewise.session.shared_dir``).
+    A bike's trips are ordered by start, end and stations.  Trips of one
+    (bike, day) pair up inside that day, which is then reduced to one row;
+    a second window over a bike's days pairs each day's first trip with
+    the last trip before it.  So no bike's whole history of trips sits in
+    one task, and the trips are shuffled once.
     """
     keep = (F.col("bike_id").isNotNull() & F.col("started_at").isNotNull()
             & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
     rows = (where_parsed(wide, keep).repartition("bike_id", "trip_date").dropDuplicates()
-            .select("bike_id", "trip_date", "started_at", "ended_at", "start_station_id", "end_station_id"))
-    order = ["started_at", "ended_at", "start_station_id", "end_station_id"]
-    seg = Window.partitionBy("bike_id", "trip_date").orderBy(*order)
-    seg_all = seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Both kinds of transition read this narrow per-trip frame; checkpointing it (to the shared
-    # checkpoint folder) keeps the second reader from re-scanning, re-parsing and re-shuffling trips.
-    marked = cut_lineage(rows.select(
-        "bike_id", "trip_date", "started_at", "start_station_id",
-        F.lag("end_station_id").over(seg).alias("prev_end"),
-        F.row_number().over(seg).alias("pos"),
-        F.last("end_station_id").over(seg_all).alias("seg_last_end"),
-    ))
-    inner = marked.where(F.col("pos") > 1).select(
-        "bike_id", "started_at", (F.col("start_station_id") != F.col("prev_end")).alias("is_move"))
-    firsts = marked.where(F.col("pos") == 1).select("bike_id", "trip_date", "started_at",
-                                                    "start_station_id", "seg_last_end")
-    across = firsts.select(
-        "bike_id", "started_at",
-        (F.col("start_station_id")
-         != F.lag("seg_last_end").over(Window.partitionBy("bike_id").orderBy("trip_date"))).alias("is_move"),
-    ).where(F.col("is_move").isNotNull())
-    transitions = inner.unionByName(across)
-    return transitions.groupBy(month_start("started_at").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("transitions"),
-        F.count(F.when(F.col("is_move"), 1)).alias("moves"),
-        F.count_distinct(F.when(F.col("is_move"), F.col("bike_id"))).alias("bikes_moved"),
-    )
+            .select("bike_id", "trip_date", F.struct("started_at", "ended_at", "start_station_id", "end_station_id").alias("trip")))
+    day = Window.partitionBy("bike_id", "trip_date").orderBy("trip")
+    moved = F.col("trip.start_station_id") != F.lag("trip.end_station_id").over(day)
+    days = rows.withColumn("moved", moved).groupBy("bike_id", "trip_date").agg(
+        (F.count(F.lit(1)) - 1).alias("transitions"), F.count(F.when(F.col("moved"), 1)).alias("moves"),
+        F.min("trip").alias("first"), F.max("trip").alias("last"))
+    across = F.col("first.start_station_id") != F.lag("last.end_station_id").over(Window.partitionBy("bike_id").orderBy("trip_date"))
+    all_moves = F.col("moves") + F.coalesce(F.col("across").cast("int"), F.lit(0))
+    return (days.withColumn("across", across)
+            .select("bike_id", "trip_date", (F.col("transitions") + F.col("across").isNotNull().cast("int")).alias("transitions"), all_moves.alias("moves"))
+            .where("transitions > 0")
+            .groupBy(month_start("trip_date").alias("month_start"))
+            .agg(F.sum("transitions").alias("transitions"), F.sum("moves").alias("moves"),
+                 F.count_distinct(F.when(F.col("moves") > 0, F.col("bike_id"))).alias("bikes_moved")))
 
 
 def approx_distinct_bikes_per_month(current: DataFrame, rsd: float = 0.01) -> DataFrame:

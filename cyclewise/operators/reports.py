@@ -7,7 +7,9 @@ run over the few aggregated rows rather than over trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.functions import weekday_name_of_number
@@ -137,23 +139,25 @@ def seasonal_profile(wide: DataFrame) -> DataFrame:
     )
 
 
-def _zero_if_null(c: str):
-    return F.coalesce(F.col(c), F.lit(0)).cast("long")
-
+def with_gaps_filled(counts: DataFrame, period: str, step: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Add the periods missing between the first and the last of ``counts``, with 0 in its other columns.
 
-def _month_spine(monthly: DataFrame, key: str) -> DataFrame:
-    """Every month from the first to the last key of a small monthly frame."""
-    bounds = monthly.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias(key))
+    Each row adds the periods up to the next row's, so the counts are
+    computed once.  ``by`` names columns whose values have a series each.
+    """
+    following = F.lead(period).over(Window.partitionBy(*by).orderBy(period))
+    until = counts.withColumn("_own", F.col(period)).withColumn("_next", following)
+    filled = until.withColumn(period, F.explode(F.sequence(F.col(period), F.coalesce(F.col("_next") - step, F.col(period)), step)))
+    return filled.select(*by, period, *(F.when(F.col(period) == F.col("_own"), F.col(c)).otherwise(0).cast("long").alias(c)
+                                        for c in counts.columns if c not in (*by, period)))
 
 
 def long_term_trend(wide: DataFrame) -> DataFrame:
     """Monthly trips, trailing twelve-month mean and year-on-year change, gaps as 0."""
     monthly = where_parsed(wide, F.col("started_at").isNotNull()).groupBy(
         F.trunc(F.to_date("started_at"), "month").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("n"))
-    filled = _month_spine(monthly, "month_start").join(monthly, "month_start", "left").select(
-        "month_start", F.coalesce("n", F.lit(0)).cast("long").alias("trips"))
+        F.count(F.lit(1)).alias("trips"))
+    filled = with_gaps_filled(monthly, "month_start", F.expr("interval 1 month"))
     w = Window.orderBy("month_start")
     year_ago = F.lag("trips", 12).over(w)
     return filled.select(
@@ -171,15 +175,8 @@ def daily_trip_counts(wide: DataFrame) -> DataFrame:
         F.count(F.when(F.col("user_type") == "Subscriber", 1)).alias("subscriber_trips"),
         F.count(F.when(F.col("user_type") == "Customer", 1)).alias("customer_trips"),
     )
-    bounds = daily.agg(F.min("trip_date").alias("lo"), F.max("trip_date").alias("hi"))
-    spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("trip_date"))
-    j = spine.join(daily, "trip_date", "left")
-    z = _zero_if_null
-    return j.select(
-        "trip_date", z("trips").alias("trips"), z("subscriber_trips").alias("subscriber_trips"),
-        z("customer_trips").alias("customer_trips"),
-        (z("trips") - z("subscriber_trips") - z("customer_trips")).alias("untyped_trips"),
-    )
+    filled = with_gaps_filled(daily, "trip_date", F.expr("interval 1 day"))
+    return filled.withColumn("untyped_trips", F.col("trips") - F.col("subscriber_trips") - F.col("customer_trips"))
 
 
 def monthly_type_mix(wide: DataFrame) -> DataFrame:
@@ -226,7 +223,7 @@ def long_trips_report(facts: DataFrame) -> DataFrame:
 
 def duration_by_age_band(joined: DataFrame) -> DataFrame:
     """Duration, distance and speed per rider type and age band over joined trips."""
-    t = where_parsed(joined, F.col("duration_min").isNotNull() & F.col("age_band").isNotNull())
+    t = joined.where(F.col("duration_min").isNotNull() & F.col("age_band").isNotNull())
     both = F.col("distance_mi").isNotNull() & (F.col("duration_min") > 0)
     g = t.groupBy("user_type", "age_band").agg(
         F.count(F.lit(1)).alias("trips"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cyclewise.functions import haversine_miles
 from cyclewise.session import broadcast_if_small
+from cyclewise.operators.reports import with_gaps_filled
 from cyclewise.operators.tables import where_parsed
 
 
@@ -172,11 +173,8 @@ def station_yearly_growth(locations: DataFrame) -> DataFrame:
     """Departures per station and year with the change from the year before, gaps as 0."""
     g = where_parsed(locations, F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull()).groupBy(
         F.col("start_station_id").alias("station_id"), F.year("started_at").alias("year")).agg(
-        F.count(F.lit(1)).alias("n"))
-    spans = g.groupBy("station_id").agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    spine = spans.select("station_id", F.explode(F.sequence("lo", "hi")).alias("year"))
-    filled = spine.join(g, ["station_id", "year"], "left").select(
-        "station_id", "year", F.coalesce("n", F.lit(0)).cast("long").alias("departures"))
+        F.count(F.lit(1)).alias("departures"))
+    filled = with_gaps_filled(g, "year", F.lit(1), by=["station_id"])
     prev = F.lag("departures").over(Window.partitionBy("station_id").orderBy("year"))
     return filled.select(
         "station_id", F.col("year").cast("int").alias("year"), "departures",
