@@ -112,7 +112,7 @@ def fit(vectors: DataFrame) -> Partitions | None:
     if parts < 2:
         return Partitions(Router(unit, np.ones((len(unit), 1))), size, 1)
     tried, unit = unit[::HELD_OUT], np.delete(unit, np.s_[::HELD_OUT], axis=0)
-    cosine = unit @ unit.T
+    cosine = unit.astype(np.float32) @ unit.T.astype(np.float32)
     np.fill_diagonal(cosine, -2)
     near = np.argpartition(-cosine, NEIGHBOURS, axis=1)[:, :NEIGHBOURS]
     part = balanced_parts(near, parts)
