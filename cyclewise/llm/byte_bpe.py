@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding by a shuffle of distinct words.
 
 Texts are cut into words with their positions.  A block of documents keeps
-its words as numbers; each distinct word goes to the one task that is
-responsible for it, is encoded there once for the whole corpus, and its ids
-return to the blocks, which put them back in order.  Decoding looks
-every id up in the table of token bytes.
+its words as numbers, in a file on shared storage; each distinct word goes to
+the one task that is responsible for it, is encoded there once for the whole
+corpus, and its ids return to the blocks, which put them back in order.  Only
+distinct words and their ids are shuffled.  Decoding looks every id up in the
+table of token bytes.
 
 A word here is a stretch of text between single spaces, with the space before
 it.  The split pattern never matches across such a place, so words encode
@@ -16,16 +17,19 @@ from __future__ import annotations
 import base64
 import re
 import sys
+import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewise.llm.corpus import whole_text, written
+from cyclewise.llm.corpus import scratch_folder, whole_text, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -37,6 +41,7 @@ BLOCK_CHARS, RUN_CHARS = 48_000_000, 2_000_000
 _UNEVEN = re.compile(r" \s|\s |^ | $")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 _BLOCK_SCHEMA = "block long, bucket int, payload binary"
+_NUMBERED = pa.schema([("doc_id", pa.int64()), ("words", pa.list_(pa.uint32()))])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -79,29 +84,41 @@ class _Numbers(dict):
         return number
 
 
-def _number_words(buckets: int):
-    """Rows of bucket -1 hold documents as word numbers; the others a bucket's distinct words."""
-    def rows(*found: tuple[int, int, bytes]) -> pa.RecordBatch:
-        block, bucket, payload = zip(*found, strict=True)
-        return pa.record_batch([pa.array(block, pa.int64()), pa.array(bucket, pa.int32()), pa.array(payload, pa.binary())], names=["block", "bucket", "payload"])
+def _number_words(folder: str, buckets: int):
+    """Writes each block's documents as word numbers into a file; bucket -1 holds its path, the others the block's distinct words."""
+    def rows(block: int, bucket: int, payload: bytes) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([block], pa.int64()), pa.array([bucket], pa.int32()), pa.array([payload], pa.binary())], names=["block", "bucket", "payload"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, numbers, chars = TaskContext.get().partitionId() << 32, _Numbers(), 0
+        block, numbers, chars, file = TaskContext.get().partitionId() << 32, _Numbers(), 0, None
         ids, runs, held = [], [], 0
 
-        def documents() -> pa.RecordBatch:
-            sizes = pa.array([len(r) for r in runs], pa.int64())
-            return rows((block, -1, _pack(doc_id=pa.array([ids], pa.list_(pa.int64())), size=pa.array([sizes.to_pylist()]),
-                                          word=pa.ListArray.from_arrays([0, sum(map(len, runs))], pa.array(np.concatenate(runs))))))
-
-        def words() -> Iterator[pa.RecordBatch]:
+        def write_run() -> None:
+            nonlocal file, chars, ids, runs, held
+            if file is None:
+                path = f"{folder}/{uuid.uuid4().hex}.parquet"
+                store, name = fs.FileSystem.from_uri(path)
+                sink = store.open_output_stream(name)
+                file = path, sink, pq.ParquetWriter(sink, _NUMBERED, compression="zstd", use_dictionary=False, column_encoding={"words.list.element": "BYTE_STREAM_SPLIT"})
+            words = pa.ListArray.from_arrays(np.cumsum([0, *map(len, runs)], dtype=np.int32), pa.array(np.concatenate(runs)))
+            file[2].write_table(pa.table([pa.array(ids, pa.int64()), words], schema=_NUMBERED), row_group_size=len(ids))
+            chars, ids, runs, held = chars + held, [], [], 0
+
+        def close_block() -> Iterator[pa.RecordBatch]:
+            nonlocal block, numbers, chars, file
+            path, sink, writer = file
+            writer.close()
+            sink.close()
+            yield rows(block, -1, path.encode())
             listed = list(numbers)
             place = np.fromiter((zlib.crc32(w.encode()) % buckets for w in listed), np.int64, len(listed))
             order = np.argsort(place, kind="stable")
             bounds = np.searchsorted(place[order], np.arange(buckets + 1))
             for bucket in np.unique(place):
                 own = order[bounds[bucket]: bounds[bucket + 1]]
-                yield rows((block, int(bucket), _pack(number=pa.array(own.astype(np.uint32)), word=pa.array([listed[i] for i in own]))))
+                # Numbers rise within a bucket, and their steps take less room.
+                yield rows(block, int(bucket), _pack(step=pa.array(np.diff(own, prepend=0).astype(np.uint32)), word=pa.array([listed[i] for i in own])))
+            block, numbers, chars, file = block + 1, _Numbers(), 0, None
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
@@ -111,15 +128,13 @@ def _number_words(buckets: int):
                 runs.append(np.fromiter(map(numbers.__getitem__, cut), np.uint32, len(cut)))
                 held += len(text)
                 if held >= RUN_CHARS:
-                    yield documents()
-                    chars, ids, runs, held = chars + held, [], [], 0
+                    write_run()
                 if chars >= BLOCK_CHARS:
-                    yield from words()
-                    block, numbers, chars = block + 1, _Numbers(), 0
+                    yield from close_block()
         if ids:
-            yield documents()
-        if numbers:
-            yield from words()
+            write_run()
+        if file is not None:
+            yield from close_block()
     return number
 
 
@@ -138,34 +153,35 @@ def _encode_words(ranks):
                     if word not in known:
                         known[word] = encoding.encode_ordinary(word)
                     ids.append(known[word])
-                payloads.append(_pack(number=part.column("number"), ids=pa.array(ids, pa.list_(pa.uint32()))))
+                payloads.append(_pack(step=part.column("step"), ids=pa.array(ids, pa.list_(pa.uint32()))))
             yield batch.set_column(batch.schema.get_field_index("payload"), "payload", pa.array(payloads, pa.binary()))
     return encode
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come block by block, a block's encoded words before its documents."""
-    block, parts, table = None, [], None
+    """Rows come block by block, a block's encoded words before the path of its documents."""
+    parts = []
     for batch in batches:
-        for own, bucket, payload in zip(*(batch.column(c).to_pylist() for c in ("block", "bucket", "payload")), strict=True):
-            if own != block:
-                block, parts, table = own, [], None
-            part = _unpack(payload)
+        for bucket, payload in zip(batch.column("bucket").to_pylist(), batch.column("payload").to_pylist(), strict=True):
             if bucket >= 0:
-                parts.append((part.column("number").to_numpy(), part.column("ids")))
+                part = _unpack(payload)
+                parts.append((np.cumsum(part.column("step").to_numpy(), dtype=np.int64), part.column("ids")))
                 continue
-            if table is None:
-                number = np.concatenate([n for n, _ in parts]) if parts else np.zeros(0, np.uint32)
-                size = np.concatenate([np.diff(x.offsets.to_numpy()) for _, x in parts]) if parts else np.zeros(0, np.int64)
-                starts, sizes = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
-                starts[number], sizes[number] = np.cumsum(size) - size, size
-                table = np.concatenate([x.values.to_numpy() for _, x in parts]) if parts else np.zeros(0, np.uint32), starts, sizes
-                parts = []
-            values, starts, sizes = table
-            words = part.column("word").values.to_numpy()
-            ids = _gather(values, starts[words], sizes[words]).astype("<u4")
-            ends = np.concatenate([[0], np.cumsum(sizes[words])])[np.cumsum([0, *part.column("size").values.to_numpy()])]
-            yield pa.record_batch([part.column("doc_id").values, pa.array([ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], names=["doc_id", "ids"])
+            number = np.concatenate([np.zeros(0, np.int64), *(n for n, _ in parts)])
+            size = np.concatenate([np.zeros(0, np.int64), *(np.diff(x.offsets.to_numpy()) for _, x in parts)])
+            values = np.concatenate([np.zeros(0, np.uint32), *(x.values.to_numpy() for _, x in parts)])
+            starts, sizes, parts = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64), []
+            starts[number], sizes[number] = np.cumsum(size) - size, size
+            store, name = fs.FileSystem.from_uri(payload.decode())
+            with store.open_input_file(name) as source:
+                file = pq.ParquetFile(source)
+                for run in range(file.num_row_groups):
+                    documents = file.read_row_group(run, use_threads=False).combine_chunks()
+                    listed = documents.column("words").chunk(0)
+                    words = listed.values.to_numpy()
+                    ids = _gather(values, starts[words], sizes[words]).astype("<u4")
+                    ends = np.concatenate([[0], np.cumsum(sizes[words])])[listed.offsets.to_numpy()]
+                    yield pa.record_batch([documents.column("doc_id").chunk(0), pa.array([ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], names=["doc_id", "ids"])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -177,7 +193,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = written(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(_number_words(buckets), _BLOCK_SCHEMA), "numbered-words")
+    numbered = written(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(_number_words(scratch_folder(spark, "numbered-documents"), buckets), _BLOCK_SCHEMA), "distinct-words")
     encoded = numbered.where("bucket >= 0").repartition(buckets, "bucket").mapInArrow(_encode_words(shared), _BLOCK_SCHEMA)
     by_block = encoded.union(numbered.where("bucket < 0")).repartition(buckets, "block")
     return by_block.sortWithinPartitions("block", F.desc("bucket")).mapInArrow(_assemble, "doc_id long, ids binary")

@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewise.llm.corpus import scratch_path, whole_text, written
+from cyclewise.llm.corpus import scratch_folder, whole_text, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -75,8 +75,16 @@ class TokenFile:
         return np.concatenate(parts)[start - first * per_block: end - first * per_block]
 
 
+# Marks that often end a word.  (An apostrophe may start a token with the letters after it.)
+_MARKS = ".,;:!?)\"#$%*"
+
+
 class _Words(dict):
-    """Ids of words, encoded when first seen.  White space always parts words, so a word encodes alone as in a text."""
+    """Ids of words, encoded when first seen.
+
+    For tokenizers that ignore case, drop white space and part marks from
+    letters: there a word encodes alone as in a text.
+    """
 
     def __init__(self, tokenizer):
         super().__init__()
@@ -85,7 +93,15 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        stem = word.rstrip(_MARKS)
+        if stem != word and stem[-1:].lower().isalpha():
+            # The split pattern parts marks from the letters before them.
+            ids = self[stem] + self[word[len(stem):]]
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
         return ids
 
 
@@ -143,10 +159,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     with open(tokenizer_file, encoding="utf-8") as source:
         text = source.read()
     bits = max(Tokenizer.from_str(text).get_vocab_size() - 1, end_id, 1).bit_length()
-    if folder is None:
-        folder = scratch_path(spark, "token-files")
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(place)
+    folder = folder or scratch_folder(spark, "token-files")
     ordered = (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     files = written(ordered.mapInArrow(_write_files(folder, spark.sparkContext.broadcast(text), end_id, bits), "path string, first_doc long, ids long"), "token-file-list")
