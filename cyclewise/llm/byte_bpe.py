@@ -8,8 +8,8 @@ distinct words and their ids are shuffled.  Decoding looks every id up in the
 table of token bytes.
 
 A word here is a stretch of text between single spaces, with the space before
-it.  The split pattern never matches across such a place, so words encode
-alone as they do within the text.
+it; a mark that ends it counts as a word of its own.  The split pattern never
+matches across such places, so words encode alone as they do within the text.
 """
 
 from __future__ import annotations
@@ -37,9 +37,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text whose words share one list, and of which the positions travel together.
 BLOCK_CHARS, RUN_CHARS = 48_000_000, 2_000_000
+ZSTD_LEVEL = 6
 
 _UNEVEN = re.compile(r" \s|\s |^ | $")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+_MARKS = frozenset(".,;:!?")
 _BLOCK_SCHEMA = "block long, bucket int, payload binary"
 _NUMBERED = pa.schema([("doc_id", pa.int64()), ("words", pa.list_(pa.uint32()))])
 
@@ -51,17 +53,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def split_words(text: str) -> list[str]:
-    """The text cut before each single space between other characters."""
+    """The text cut before each single space between other characters, and between a letter and a mark before such a place."""
     if "\0" not in text and not _UNEVEN.search(text):
-        return text.replace(" ", "\0 ").split("\0")
-    first, *rest = _BETWEEN.split(text)
-    return [first, *(" " + word for word in rest)]
+        cut = text.replace(" ", "\0 ").split("\0")
+    else:
+        first, *rest = _BETWEEN.split(text)
+        cut = [first, *(" " + word for word in rest)]
+    words = []
+    for word in cut:
+        if word[-1:] in _MARKS and word[-2:-1].isalpha():
+            words += word[:-1], word[-1]
+        else:
+            words.append(word)
+    return words
 
 
 def _pack(**columns: pa.Array) -> bytes:
     batch = pa.record_batch(list(columns.values()), names=list(columns))
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=ZSTD_LEVEL))) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -99,7 +109,7 @@ def _number_words(folder: str, buckets: int):
                 path = f"{folder}/{uuid.uuid4().hex}.parquet"
                 store, name = fs.FileSystem.from_uri(path)
                 sink = store.open_output_stream(name)
-                file = path, sink, pq.ParquetWriter(sink, _NUMBERED, compression="zstd", use_dictionary=False, column_encoding={"words.list.element": "BYTE_STREAM_SPLIT"})
+                file = path, sink, pq.ParquetWriter(sink, _NUMBERED, compression="zstd", compression_level=ZSTD_LEVEL, use_dictionary=False, column_encoding={"words.list.element": "BYTE_STREAM_SPLIT"})
             words = pa.ListArray.from_arrays(np.cumsum([0, *map(len, runs)], dtype=np.int32), pa.array(np.concatenate(runs)))
             file[2].write_table(pa.table([pa.array(ids, pa.int64()), words], schema=_NUMBERED), row_group_size=len(ids))
             chars, ids, runs, held = chars + held, [], [], 0
