@@ -7,12 +7,14 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from cyclewise.functions import birth_year_kind, source_month_of_file, time_format
 from cyclewise.operators.tables import where_parsed
+from cyclewise.session import broadcast_if_small
+from cyclewise.sources.rides import TRIP_COLUMNS
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -139,3 +141,52 @@ def quarantine_reason_counts(checked: DataFrame) -> DataFrame:
     month_rows = F.sum("rows").over(Window.partitionBy("source_month"))
     return per.select("source_month", "reason", "rows", (F.col("rows") / month_rows).alias("share")).where(
         F.col("reason").isNotNull())
+
+
+def delivery_corrections(rides: DataFrame) -> DataFrame:
+    """The trip rows that each repeated delivery of a monthly file added, took away or repeated differently.
+
+    Every row counts for its own delivery and, as the state before, for the
+    next one, so one aggregation compares all neighbouring deliveries.
+    Files delivered once are left out before the shuffle.
+    """
+    of_file = Window.partitionBy("source_file").orderBy("landed_at")
+    deliveries = rides.select("source_file", "landed_at").distinct().select(
+        "source_file", "landed_at", F.lag("landed_at").over(of_file).isNotNull().alias("repeated"),
+        F.lead("landed_at").over(of_file).alias("next_at")).where("repeated or next_at is not null")
+    deliveries, _ = broadcast_if_small(deliveries)
+    sides = F.array(
+        F.struct(F.when(F.col("repeated"), F.col("landed_at")).alias("landed_at"), F.lit(0).alias("before"), F.lit(1).alias("after")),
+        F.struct(F.col("next_at").alias("landed_at"), F.lit(1).alias("before"), F.lit(0).alias("after")))
+    counted = (rides.join(deliveries, ["source_file", "landed_at"])
+               .select("source_file", *TRIP_COLUMNS, F.explode(sides).alias("side"))
+               .where("side.landed_at is not null")
+               .groupBy("source_file", F.col("side.landed_at").alias("landed_at"), *TRIP_COLUMNS)
+               .agg(F.sum("side.before").alias("copies_before"), F.sum("side.after").alias("copies_after")))
+    return counted.where("copies_before != copies_after")
+
+
+def pair_duration_outliers(facts: DataFrame, factor: int = 3) -> DataFrame:
+    """Trips whose duration lies more than ``factor`` quartile ranges outside the quartiles of their station pair.
+
+    Quartiles are exact: a pair's trips are first counted per duration, and
+    only those counts are put in order.  The trips are then looked up by
+    pair and outlying duration.
+    """
+    pair = ["start_station_id", "end_station_id"]
+    trips = where_parsed(facts, F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+                         & F.col("duration_s").isNotNull()).select("source_month", "started_at", *pair, "duration_s")
+    counts = trips.groupBy(*pair, "duration_s").agg(F.count(F.lit(1)).alias("n"))
+    of_pair = Window.partitionBy(*pair)
+    placed = counts.select(*pair, "duration_s", F.sum("n").over(of_pair).alias("pair_trips"),
+                           F.sum("n").over(of_pair.orderBy("duration_s")).alias("place"))
+
+    def quartile(k: int) -> Column:
+        return F.min(F.when(4 * F.col("place") >= k * F.col("pair_trips"), F.col("duration_s"))).over(of_pair)
+
+    reach = factor * (F.col("q3") - F.col("q1"))
+    outlying = (placed.withColumn("q1", quartile(1)).withColumn("q3", quartile(3))
+                .select(*pair, "duration_s", "pair_trips", (F.col("q1") - reach).alias("low_s"), (F.col("q3") + reach).alias("high_s"))
+                .where("duration_s < low_s or duration_s > high_s"))
+    return trips.join(outlying, [*pair, "duration_s"]).select(
+        "source_month", "started_at", *pair, "duration_s", "pair_trips", "low_s", "high_s")

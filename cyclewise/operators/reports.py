@@ -234,3 +234,11 @@ def duration_by_age_band(joined: DataFrame) -> DataFrame:
     )
     return g.select("user_type", "age_band", "trips", "mean_duration_min", "mean_distance_mi",
                     F.try_divide(F.col("dist_sum"), F.col("hours_sum")).alias("mean_speed_mph"))
+
+
+def daily_station_use(facts: DataFrame) -> DataFrame:
+    """Trips, time and distance per monthly file, day, start station and rider type."""
+    return facts.groupBy("source_month", "trip_date", "start_station_id", "user_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count("duration_s").alias("timed_trips"), F.sum("duration_s").alias("total_duration_s"),
+        F.count("distance_mi").alias("measured_trips"), F.sum("distance_mi").alias("total_distance_mi"))

@@ -222,3 +222,62 @@ def station_cumulative_balance(locations: DataFrame) -> DataFrame:
     daily = station_daily_net_flow(locations)
     w = Window.partitionBy("station_id").orderBy("flow_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("station_id", "flow_date", "net", F.sum("net").over(w).alias("cumulative_net"))
+
+
+def station_history(snapshots: DataFrame) -> DataFrame:
+    """Each station's periods of unchanged name, place and size.
+
+    A period starts with the first snapshot that lists the station so and
+    ends with the first later snapshot that does not (NULL: still valid).
+    ``change`` tells a station's opening, its return after a snapshot
+    without it, and a change of its name, place or size.
+    """
+    times = snapshots.select("snapshot_at").distinct()
+    in_time = Window.orderBy("snapshot_at")
+    numbered, _ = broadcast_if_small(times.select(
+        "snapshot_at", F.row_number().over(in_time).alias("n"), F.lead("snapshot_at").over(in_time).alias("next_at")))
+    listed = (snapshots.groupBy("station_id", "snapshot_at")
+              .agg(F.max(F.struct("station_name", "lat", "lon", "capacity")).alias("as_listed"))
+              .join(numbered, "snapshot_at"))
+    of_station = Window.partitionBy("station_id").orderBy("n")
+    before = F.lag("n").over(of_station)
+    same = F.lag("as_listed").over(of_station).eqNullSafe(F.col("as_listed"))
+    change = F.when(before.isNull(), "opened").when(before < F.col("n") - 1, "returned").when(~same, "changed")
+    periods = (listed.withColumn("change", change)
+               .withColumn("period", F.count("change").over(of_station))
+               .groupBy("station_id", "period")
+               .agg(F.min("snapshot_at").alias("valid_from"), F.max_by("next_at", "n").alias("valid_to"),
+                    F.min_by("as_listed", "n").alias("as_listed"), F.min_by("change", "n").alias("change")))
+    return periods.select("station_id", "valid_from", "valid_to", "as_listed.*", "change")
+
+
+def station_rebalancing_need(locations: DataFrame, history: DataFrame) -> DataFrame:
+    """Per station and day, how far the running net flow of bikes swings against the docks.
+
+    A swing wider than the capacity cannot be ridden out from any starting
+    stock, so ``excess`` bikes had to be moved.  Events are summed up within
+    a (station, day) first; only the days are chained per station.
+    """
+    events = locations.select(F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"), F.lit(-1).alias("bikes")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"), F.lit(1).alias("bikes")),
+    )).alias("e")).select("e.*", F.to_date("e.at").alias("flow_date"))
+    moments = (where_parsed(events, F.col("station_id").isNotNull() & F.col("at").isNotNull())
+               .repartition("station_id", "flow_date")
+               .groupBy("station_id", "flow_date", "at").agg(F.sum("bikes").alias("bikes")))
+    level = F.sum("bikes").over(Window.partitionBy("station_id", "flow_date").orderBy("at"))
+    days = moments.withColumn("level", level).groupBy("station_id", "flow_date").agg(
+        F.sum("bikes").alias("net"), F.least(F.min("level"), F.lit(0)).alias("low"), F.greatest(F.max("level"), F.lit(0)).alias("high"))
+    earlier = Window.partitionBy("station_id").orderBy("flow_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("opening", F.coalesce(F.sum("net").over(earlier), F.lit(0)))
+    docks, _ = broadcast_if_small(history.select(F.col("station_id").alias("listed_id"), "valid_from", "valid_to", "capacity"))
+    midnight = F.col("flow_date").cast("timestamp_ntz")
+    valid = ((F.col("station_id") == F.col("listed_id")) & (F.col("valid_from") <= midnight)
+             & (F.col("valid_to").isNull() | (midnight < F.col("valid_to"))))
+    swing = F.col("high") - F.col("low") - F.col("capacity")
+    excess = F.when(swing > 0, swing).when(swing <= 0, F.lit(0)).cast("long")
+    return days.join(docks, valid, "left").select(
+        "station_id", "flow_date", "opening",
+        (F.col("opening") + F.col("low")).alias("low"), (F.col("opening") + F.col("high")).alias("high"),
+        (F.col("opening") + F.col("net")).alias("closing"), "capacity",
+        excess.alias("excess"), (excess > 0).alias("runs_out"))

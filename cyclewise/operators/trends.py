@@ -65,3 +65,22 @@ def forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
     return out.join(seasonal, "month", "left").select(
         "month_start", "trend", F.coalesce("seasonal", F.lit(0.0)).alias("seasonal"),
         (F.col("trend") + F.coalesce("seasonal", F.lit(0.0))).alias("forecast_trips"))
+
+
+def unusual_days(daily: DataFrame, factor: float = 2.0, weeks: int = 4) -> DataFrame:
+    """Days whose trips stray from the median of the same weekday in the weeks around them.
+
+    ``daily`` has a row for every day of the span.  The day itself is not
+    part of its own median; a day without such neighbours gets no verdict.
+    """
+    same_weekday = Window.partitionBy(F.weekday("trip_date")).orderBy("trip_date")
+    around = F.array_sort(F.array_compact(F.array(
+        *(step("trips", i).over(same_weekday) for i in range(1, weeks + 1) for step in (F.lag, F.lead)))))
+    days = daily.select("trip_date", "trips", around.alias("around"), F.size(around).alias("n"))
+    middle = [F.get("around", F.floor(i / 2).cast("int")) for i in (F.col("n") - 1, F.col("n"))]
+    usual = F.col("usual_trips")
+    return days.select("trip_date", "trips", ((middle[0] + middle[1]) / 2).alias("usual_trips")).select(
+        "trip_date", "trips", "usual_trips",
+        F.try_divide(F.col("trips").cast("double"), F.when(usual != 0, usual)).alias("ratio"),
+        F.when(usual.isNull(), None).when(F.col("trips") > factor * usual, "high")
+        .when(F.col("trips") < usual / factor, "low").otherwise("usual").alias("verdict"))

@@ -1,7 +1,7 @@
 """Shared inputs of the jobs: the landed tables of a data folder and their derivations.
 
-A data folder holds ``rides.parquet``, ``stations.parquet`` and
-``landing_files.parquet``.  Everything here is lazy; nothing runs until
+A data folder holds ``rides.parquet``, ``recent_rides.parquet``, ``stations.parquet``,
+``station_snapshots.parquet`` and ``landing_files.parquet``.  Everything here is lazy; nothing runs until
 a job writes or a caller collects.
 """
 
@@ -19,7 +19,7 @@ from cyclewise.operators.tables import (
     wide_trip_table,
 )
 from cyclewise.session import app_dir, shared_dir
-from cyclewise.sources.rides import current_rides, read_rides, read_stations
+from cyclewise.sources.rides import current_rides, read_rides, read_station_snapshots, read_stations
 
 
 def rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,14 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stations(spark, f"{data_dir.rstrip('/')}/stations.parquet")
 
 
+def station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_station_snapshots(spark, f"{data_dir.rstrip('/')}/station_snapshots.parquet")
+
+
+def recent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_rides(spark, f"{data_dir.rstrip('/')}/recent_rides.parquet")
+
+
 def landing_files_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/landing_files.parquet"
 

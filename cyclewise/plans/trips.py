@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewise.functions import clean_station_id
-from cyclewise.operators import bikes, derived, quality, reports
+from cyclewise.operators import bikes, derived, quality, reports, trends
 from cyclewise.operators import stations as station_ops
-from cyclewise.operators.tables import labelled_trips
+from cyclewise.operators.tables import labelled_trips, wide_trip_table
 from cyclewise.plans import common as c
 from cyclewise.plans.storage import register_table, write_and_register, write_table
+from cyclewise.sources.rides import current_rides
 
 
 # ---- table builds -------------------------------------------------------------------------
@@ -43,6 +44,12 @@ def station_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(full)
 
 
+def station_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, write and register each station's periods of unchanged name, place and size."""
+    return write_and_register(spark, station_ops.station_history(c.station_snapshots(spark, data_dir)), "station_history",
+                              c.table_path(spark, "station_history"), partition_by=())
+
+
 def trip_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer join of location and rider rows on stations and times."""
     return c.joined(spark, data_dir)
@@ -118,6 +125,10 @@ def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_trip_counts(c.wide(spark, data_dir))
 
 
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.unusual_days(reports.daily_trip_counts(c.wide(spark, data_dir)))
+
+
 def monthly_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_type_mix(c.wide(spark, data_dir))
 
@@ -189,6 +200,11 @@ def preview_stations(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
     return c.stations(spark, data_dir).orderBy("station_id").limit(n)
 
 
+def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = station_ops.station_history(c.station_snapshots(spark, data_dir))
+    return station_ops.station_rebalancing_need(c.locations(spark, data_dir), history)
+
+
 # ---- bikes ------------------------------------------------------------------------------------
 
 def bike_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +215,16 @@ def bike_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return bikes.bike_rebalancing_moves(c.wide(spark, data_dir))
 
 
+def rider_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns among customer trips of all landed months, the recent ones included."""
+    recent = wide_trip_table(current_rides(c.recent_rides(spark, data_dir)))
+    return bikes.rider_return_rate(c.wide(spark, data_dir).unionByName(recent))
+
+
+def bikes_in_use_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bikes.bikes_in_use_peak(c.wide(spark, data_dir))
+
+
 def approx_distinct_bikes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return bikes.approx_distinct_bikes_per_month(c.current(spark, data_dir))
 
@@ -249,3 +275,11 @@ def station_cumulative_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_duration_quantiles(c.riders(spark, data_dir))
+
+
+def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delivery_corrections(c.rides(spark, data_dir))
+
+
+def pair_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.pair_duration_outliers(c.facts(spark, data_dir))

@@ -485,3 +485,95 @@ HEAVY_HITTER_STATIONS = BASE + """
         WHERE start_station_id IS NOT NULL GROUP BY 1)
 SELECT station_id, departures, departures / sum(departures) OVER () AS share FROM g
 QUALIFY departures / sum(departures) OVER () >= 0.01"""
+
+_STATION_PERIODS = """
+snaps AS (SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at) AS n, lead(snapshot_at) OVER (ORDER BY snapshot_at) AS next_at
+          FROM (SELECT DISTINCT snapshot_at FROM station_snapshots)),
+listed AS (SELECT s.*, n, next_at FROM station_snapshots s JOIN snaps USING (snapshot_at)
+           QUALIFY row_number() OVER (PARTITION BY station_id, snapshot_at
+             ORDER BY station_name DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST, capacity DESC NULLS LAST) = 1),
+marked AS (SELECT *, CASE WHEN lag(n) OVER w IS NULL THEN 'opened' WHEN lag(n) OVER w < n - 1 THEN 'returned'
+             WHEN lag(station_name) OVER w IS DISTINCT FROM station_name OR lag(lat) OVER w IS DISTINCT FROM lat
+               OR lag(lon) OVER w IS DISTINCT FROM lon OR lag(capacity) OVER w IS DISTINCT FROM capacity THEN 'changed' END AS change
+           FROM listed WINDOW w AS (PARTITION BY station_id ORDER BY n)),
+periods AS (SELECT station_id, snapshot_at AS valid_from,
+              (SELECT min(next_at) FROM marked e WHERE e.station_id = m.station_id AND e.n >= m.n
+                 AND NOT EXISTS (SELECT 1 FROM marked f WHERE f.station_id = e.station_id AND f.n = e.n + 1 AND f.change IS NULL)) AS valid_to,
+              station_name, lat, lon, capacity, change FROM marked m WHERE change IS NOT NULL)"""
+
+STATION_HISTORY = f"WITH {_STATION_PERIODS}\nSELECT * FROM periods"
+
+STATION_REBALANCING_NEED = BASE + f""",{_STATION_PERIODS},
+e AS (SELECT start_station_id AS station_id, started_at AS t, -1 AS d FROM facts
+      UNION ALL SELECT end_station_id, ended_at, 1 FROM facts),
+m AS (SELECT station_id, t, sum(d) AS d FROM e WHERE station_id IS NOT NULL AND t IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, sum(d) OVER (PARTITION BY station_id ORDER BY t) AS after_it FROM m),
+g AS (SELECT station_id, CAST(t AS DATE) AS flow_date, arg_min(after_it - d, t) AS opening,
+        least(min(after_it), arg_min(after_it - d, t)) AS low, greatest(max(after_it), arg_min(after_it - d, t)) AS high,
+        arg_max(after_it, t) AS closing FROM r GROUP BY ALL)
+SELECT g.station_id, flow_date, opening, low, high, closing, capacity,
+  CASE WHEN capacity IS NOT NULL THEN greatest(high - low - capacity, 0) END AS excess, high - low > capacity AS runs_out
+FROM g LEFT JOIN periods p ON p.station_id = g.station_id AND valid_from <= flow_date AND (valid_to IS NULL OR flow_date < valid_to)"""
+
+DAILY_STATION_USE = BASE + """
+SELECT source_month, trip_date, start_station_id, user_type, count(*) AS trips, count(duration_s) AS timed_trips,
+  sum(duration_s) AS total_duration_s, count(distance_mi) AS measured_trips, sum(distance_mi) AS total_distance_mi
+FROM facts GROUP BY ALL"""
+
+_TRIP_COLUMNS = ("tripduration, starttime, stoptime, start_station_id, start_lat, start_lon, end_station_id, end_lat, end_lon, "
+                 "bikeid, usertype, birth_year, gender")
+
+DELIVERY_CORRECTIONS = f"""
+WITH d AS (SELECT source_file, landed_at, lag(landed_at) OVER (PARTITION BY source_file ORDER BY landed_at) AS previous
+           FROM (SELECT DISTINCT source_file, landed_at FROM rides)),
+both_sides AS (
+  SELECT d.source_file, d.landed_at, {_TRIP_COLUMNS}, 0 AS b, 1 AS a FROM d JOIN rides r
+    ON r.source_file = d.source_file AND r.landed_at = d.landed_at WHERE previous IS NOT NULL
+  UNION ALL
+  SELECT d.source_file, d.landed_at, {_TRIP_COLUMNS}, 1, 0 FROM d JOIN rides r
+    ON r.source_file = d.source_file AND r.landed_at = d.previous)
+SELECT source_file, landed_at, {_TRIP_COLUMNS}, sum(b) AS copies_before, sum(a) AS copies_after
+FROM both_sides GROUP BY ALL HAVING sum(a) <> sum(b)"""
+
+PAIR_DURATION_OUTLIERS = BASE + """
+, t AS (SELECT source_month, started_at, start_station_id, end_station_id, duration_s,
+          row_number() OVER (PARTITION BY start_station_id, end_station_id ORDER BY duration_s) AS i,
+          count(*) OVER (PARTITION BY start_station_id, end_station_id) AS n
+        FROM facts WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL AND duration_s IS NOT NULL),
+q AS (SELECT start_station_id, end_station_id, max(duration_s) FILTER (WHERE i = (n + 3) // 4) AS q1,
+        max(duration_s) FILTER (WHERE i = (3 * n + 3) // 4) AS q3 FROM t GROUP BY ALL)
+SELECT source_month, started_at, start_station_id, end_station_id, duration_s, n AS pair_trips,
+  q1 - 3 * (q3 - q1) AS low_s, q3 + 3 * (q3 - q1) AS high_s
+FROM t JOIN q USING (start_station_id, end_station_id)
+WHERE duration_s < q1 - 3 * (q3 - q1) OR duration_s > q3 + 3 * (q3 - q1)"""
+
+RIDER_RETURN_RATE = BASE.replace("current_rows AS (", """
+all_rides AS (SELECT 'old' AS part, * FROM rides UNION ALL SELECT 'recent', * FROM recent_rides),
+current_rows AS (""").replace("FROM rides r", "FROM all_rides r").replace(
+    "(SELECT source_file AS f, max(landed_at) AS latest FROM rides GROUP BY source_file) l\n    ON",
+    "(SELECT part AS p, source_file AS f, max(landed_at) AS latest FROM all_rides GROUP BY ALL) l\n    ON r.part = l.p AND") + """
+, c AS (SELECT row_number() OVER () AS id, * FROM facts WHERE user_type = 'Customer' AND started_at IS NOT NULL),
+hits AS (SELECT DISTINCT c.id FROM c JOIN facts e ON e.bike_id = c.bike_id AND e.end_station_id = c.start_station_id
+           AND e.started_at < c.started_at AND e.ended_at BETWEEN c.started_at - INTERVAL 1 HOUR AND c.started_at)
+SELECT CAST(date_trunc('month', started_at) AS DATE) AS month_start, count(*) AS customer_trips, count(hits.id) AS returns,
+  count(hits.id) / count(*) AS share
+FROM c LEFT JOIN hits USING (id) GROUP BY 1"""
+
+UNUSUAL_DAYS = f"""
+WITH days AS ({DAILY_TRIP_COUNTS}),
+u AS (SELECT d.trip_date, any_value(d.trips) AS trips, CAST(median(o.trips) AS DOUBLE) AS usual_trips
+      FROM days d LEFT JOIN days o ON abs(o.trip_date - d.trip_date) IN (7, 14, 21, 28) GROUP BY 1)
+SELECT trip_date, trips, usual_trips, trips / nullif(usual_trips, 0) AS ratio,
+  CASE WHEN usual_trips IS NULL THEN NULL WHEN trips > 2 * usual_trips THEN 'high' WHEN trips < usual_trips / 2 THEN 'low' ELSE 'usual' END AS verdict
+FROM u"""
+
+BIKES_IN_USE_PEAK = BASE + """
+, t AS (SELECT DISTINCT * EXCLUDE (reason, duration_s) FROM facts WHERE started_at < ended_at),
+d AS (SELECT trip_date, count(*) AS trips_started FROM t GROUP BY 1),
+e AS (SELECT started_at AS moment, 1 AS b FROM t UNION ALL SELECT ended_at, -1 FROM t
+      UNION ALL SELECT CAST(trip_date AS TIMESTAMP), 0 FROM d),
+r AS (SELECT moment, sum(sum(b)) OVER (ORDER BY moment) AS level FROM e GROUP BY moment),
+p AS (SELECT CAST(moment AS DATE) AS trip_date, arg_min(level, moment) AS at_midnight, max(level) AS peak FROM r GROUP BY 1)
+SELECT trip_date, trips_started, at_midnight, peak,
+  (SELECT min(moment) FROM r WHERE CAST(r.moment AS DATE) = p.trip_date AND level = peak) AS peak_at
+FROM d JOIN p USING (trip_date)"""

@@ -47,6 +47,9 @@ STATIONS_SCHEMA = StructType([
 ])
 
 
+SNAPSHOTS_SCHEMA = StructType([StructField("snapshot_at", TimestampNTZType()), *STATIONS_SCHEMA.fields])
+
+
 def read_rides(spark: SparkSession, path: str) -> DataFrame:
     """Landed trip rows, read with the explicit schema so no type is guessed."""
     return spark.read.schema(RIDES_SCHEMA).parquet(path)
@@ -57,6 +60,11 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STATIONS_SCHEMA).parquet(path)
 
 
+def read_station_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The station snapshots taken over time, one row per station listed in a snapshot."""
+    return spark.read.schema(SNAPSHOTS_SCHEMA).parquet(path)
+
+
 def latest_deliveries(rides: DataFrame) -> DataFrame:
     """One row per monthly file with the ``landed_at`` of its latest delivery."""
     return rides.groupBy("source_file").agg(F.max("landed_at").alias("current_landed_at"))

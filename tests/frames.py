@@ -62,7 +62,7 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def duck(data_dir: str, sql: str, tables=("rides", "stations", "landing_files")) -> pd.DataFrame:
+def duck(data_dir: str, sql: str, tables=("rides", "recent_rides", "stations", "station_snapshots", "landing_files")) -> pd.DataFrame:
     con = duckdb.connect()
     for t in tables:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")

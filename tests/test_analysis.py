@@ -7,9 +7,10 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 
-from cyclewise.operators import trends
+from cyclewise.operators import rhythms, trends
 from cyclewise.operators.models import roc_auc
 from cyclewise.plans import analysis
+from cyclewise.plans import common as c
 
 
 def test_classifier_separates_customers_on_later_trips(spark, sf001):
@@ -56,3 +57,21 @@ def test_forecast_extends_exact_trend_and_season(spark):
     assert len(got) == 12
     assert got["month_start"].iloc[0] == dt.date(2018, 1, 1)
     assert np.allclose(got["forecast_trips"].to_numpy(dtype=float), want)
+
+
+def test_stations_lie_nearest_to_their_own_groups_mean_rhythm(spark, data_root):
+    for dataset in ("sf0.01", "odd"):
+        locations = c.locations(spark, f"{data_root}/{dataset}")
+        rhythm = {r.station_id: (r.departures, np.array(r.rhythm)) for r in rhythms.station_rhythms(locations).collect()}
+        found = rhythms.station_rhythm_groups(locations)
+        rows = {r.station_id: r for r in found.collect()}
+        assert rows.keys() == rhythm.keys()
+        assert all(rows[s].departures == n and abs(shares.sum() - 1) < 1e-9 for s, (n, shares) in rhythm.items())
+        means = {g: np.mean([rhythm[s][1] for s, r in rows.items() if r.group_id == g], axis=0) for g in {r.group_id for r in rows.values()}}
+        assert sorted(means) == [0, 1, 2, 3]
+        astray = 0
+        for s, r in rows.items():
+            distance = {g: np.linalg.norm(rhythm[s][1] - m) for g, m in means.items()}
+            astray += min(distance.values()) < 0.99 * distance[r.group_id]
+        assert astray <= max(1, 0.02 * len(rows))
+        assert found.exceptAll(rhythms.station_rhythm_groups(locations)).count() == 0

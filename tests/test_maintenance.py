@@ -110,3 +110,23 @@ def test_reloaded_locations_equal_one_build(spark, sf0001):
     rides = read_rides(spark, f"{sf0001}/rides.parquet")
     assert_same_rows(m.reload_location_month(spark, sf0001), location_table(current_rides(rides)).toPandas())
     assert spark.table("cyclewise.`201805location_table`").count() > 0
+
+
+def test_refresh_touches_only_months_delivered_again(spark, scratch):
+    t1, t2 = dt.datetime(2018, 6, 1), dt.datetime(2018, 7, 1)
+    first = [_row("201805-x.parquet", t1), _row("201806-x.parquet", t1), _row("2018-06-y.parquet", t1)]
+    again = [*first, _row("201806-x.parquet", t2, "Customer"), _row("201806-x.parquet", t2, "Customer")]
+
+    def files():
+        read = spark.read.parquet(f"{scratch}/daily_use")
+        return {r[0] for r in read.select(F.input_file_name()).where("trips > 0").distinct().collect()}
+
+    m.refresh_daily_use(spark, spark.createDataFrame(first, RIDES_SCHEMA), scratch)
+    before = files()
+    m.refresh_daily_use(spark, spark.createDataFrame(again, RIDES_SCHEMA), scratch)
+    after = files()
+    assert {f for f in before if "source_month=201805" in f} == before & after != set()
+    m.refresh_daily_use(spark, spark.createDataFrame(again, RIDES_SCHEMA), scratch)
+    assert files() == after
+    rows = spark.read.parquet(f"{scratch}/daily_use").select("source_month", "user_type", "trips").collect()
+    assert sorted(map(tuple, rows)) == [(201805, "Subscriber", 1), (201806, "Customer", 2), (201806, "Subscriber", 1)]

@@ -63,6 +63,14 @@ CASES = [
     ("upsert_redelivered_months", maintenance.upsert_redelivered_months, sql.LATEST_DELIVERY_ROWS),
     ("reload_month_idempotent", maintenance.reload_month_idempotent, sql.RIDER_TABLE),
     ("quarantine_invalid_rows", maintenance.quarantine_invalid_rows, sql.QUARANTINED_ROWS),
+    ("station_history_build", trips.station_history_build, sql.STATION_HISTORY),
+    ("station_rebalancing_need", trips.station_rebalancing_need, sql.STATION_REBALANCING_NEED),
+    ("aggregate_store_refresh", maintenance.aggregate_store_refresh, sql.DAILY_STATION_USE),
+    ("delivery_corrections", trips.delivery_corrections, sql.DELIVERY_CORRECTIONS),
+    ("pair_duration_outliers", trips.pair_duration_outliers, sql.PAIR_DURATION_OUTLIERS),
+    ("rider_return_rate", trips.rider_return_rate, sql.RIDER_RETURN_RATE),
+    ("unusual_days", trips.unusual_days, sql.UNUSUAL_DAYS),
+    ("bikes_in_use_peak", trips.bikes_in_use_peak, sql.BIKES_IN_USE_PEAK),
 ]
 
 
