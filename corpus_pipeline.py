@@ -13,6 +13,9 @@ from cyclewise.llm import byte_bpe, language_id, simhash_dedup, substring_dedup
 from cyclewise.llm.corpus import read_table, written
 from cyclewise.llm.queries import NEAR_DUPLICATE_WORDS, REPEATED_BYTES, mixed_documents, tokenizer_file
 
+# The shortest passage that must not repeat.
+PASSAGE_WORDS = 51
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any text in a language go; the others stay as they are."""
@@ -28,8 +31,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Passages that occur more than once are cut out; characters cut in half go with them."""
-    cut = substring_dedup.remove_repeated_strings(docs, REPEATED_BYTES)
+    """Passages of over 50 words that occur more than once are cut out.
+
+    So are strings of 400 bytes with fewer words, such as text without spaces;
+    characters cut in half go with them.
+    """
+    passages = substring_dedup.remove_repeated_strings(docs, PASSAGE_WORDS, "words")
+    rest = written(passages.withColumn("text", F.col("kept").cast("string")).select(*docs.columns), "without-passages")
+    cut = substring_dedup.remove_repeated_strings(rest, REPEATED_BYTES)
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))).otherwise(F.col("kept").cast("string"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

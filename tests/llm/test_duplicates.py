@@ -84,3 +84,22 @@ def test_repeated_strings_equal_brute_force(corpus, odd_texts):
                 covered[i: i + length] = b"\x01" * length
         assert bytes(row["kept"]) == bytes(b for b, c in zip(own, covered) if not c)
         assert (row["n_removed"], row["n_spans"]) == (sum(covered), len(re.findall(b"\x01+", covered)))
+
+
+def test_repeated_words_equal_brute_force(corpus, odd_texts):
+    # Made-up texts of very short and of longer words, with passages around the limit of 51 words.
+    rng, length = random.Random(4), 51
+    passage = [rng.choice("abcdefghijklmnopqrstuvwxyzé") for _ in range(130)]
+    noise = [[f"n{rng.random()}" for _ in range(90)] for _ in range(8)]
+    texts = odd_texts | {200: " ".join(noise[0] + passage + noise[1]), 201: "\n".join(passage[:51] + noise[2]), 202: " ".join(noise[3] + passage[60:110] + noise[4]),
+                         203: "  ".join([*noise[5], *passage[70:]]) + " ", 204: " ".join(noise[6] + noise[7][:50]), 205: " ".join(noise[7][:50])}
+    words = {i: [(m.start(), m[0]) for m in re.finditer(rb"[^\x20\x09-\x0D]+", (t or "").encode())] for i, t in texts.items()}
+    seen = Counter(tuple(w for _, w in own[i: i + length]) for own in words.values() for i in range(len(own) - length + 1))
+    for row in remove_repeated_strings(corpus(texts), length, "words").collect():
+        own, data = words[row["doc_id"]], (texts[row["doc_id"]] or "").encode()
+        places, covered = [*(p for p, _ in own), len(data)], bytearray(len(data))
+        for i in range(len(own) - length + 1):
+            if seen[tuple(w for _, w in own[i: i + length])] > 1:
+                covered[places[i]: places[i + length]] = b"\x01" * (places[i + length] - places[i])
+        assert bytes(row["kept"]) == bytes(b for b, c in zip(data, covered) if not c)
+        assert (row["n_removed"], row["n_spans"]) == (sum(covered), len(re.findall(b"\x01+", covered)))
