@@ -3,7 +3,7 @@
 A language is a distribution over character trigrams, counted over all
 labelled texts.  A document is taken as a mixture of languages:
 expectation-maximisation estimates how much of it each language explains.
-Languages are added to its set, the largest first, only while the
+Languages are added to its set, the largest first, as long as the
 likelihood gains more than a penalty that grows with the text's length.
 """
 
@@ -29,7 +29,8 @@ GRAM_SLOTS = 1 << 14
 # Characters handled at a time.
 BLOCK_CHARS = 1 << 19
 EM_STEPS = 10
-MAX_LANGUAGES = 3
+# The search for further languages ends when this many in a row brought no gain.
+VAIN_LANGUAGES = 2
 # A further language must raise the log-likelihood by this many times log(number of trigrams).
 PENALTY = 3.0
 
@@ -101,13 +102,16 @@ def _mixtures(model: LanguageModel, texts: list[str]) -> np.ndarray:
     n = len(model.languages)
     everything, _ = fitted(np.full((n, len(texts)), 1 / n, np.float32))
     place = np.argsort(np.argsort(-everything, axis=0, kind="stable"), axis=0)
-    best, best_value = np.zeros_like(everything), np.full(len(texts), -np.inf)
-    for size in range(1, min(n, MAX_LANGUAGES) + 1):
+    best, best_value, best_size = np.zeros_like(everything), np.full(len(texts), -np.inf), np.zeros(len(texts), int)
+    for size in range(1, n + 1):
+        searched = size - best_size <= VAIN_LANGUAGES
+        if not searched.any():
+            break
         start = np.where(place < size, np.maximum(everything, 1e-6), 0)
         share, value = fitted((start / start.sum(axis=0)).astype(np.float32), EM_STEPS if size > 1 else 0)
         value = value - PENALTY * (size - 1) * np.log(total)
-        better = value > best_value
-        best[:, better], best_value[better] = share[:, better], value[better]
+        better = searched & (value > best_value)
+        best[:, better], best_value[better], best_size[better] = share[:, better], value[better], size
     return best
 
 

@@ -66,6 +66,17 @@ def test_mixed_text_names_both_languages(spark, sf001, corpus):
     assert language_id.identify(corpus({1: one + "\n" + other}), model).first()["languages"] == "en,fr"
 
 
+def test_text_in_many_languages_names_all(spark, corpus):
+    # Made-up languages, each with its own alphabet of four letters.
+    rng = np.random.default_rng(6)
+    texts = {f"l{i}": "".join(rng.choice([*"abcdefghijklmnopqrstuvwx"[4 * i: 4 * i + 4], " "], 3000)) for i in range(6)}
+    model = language_id.train(spark.createDataFrame([(t, x) for x, t in texts.items()], "text string, lang string"))
+    mixed = {n: "\n".join([texts["l0"], *(texts[f"l{i}"][:2000] for i in range(1, n))]) for n in range(1, 7)}
+    rows = {r["doc_id"]: r for r in language_id.identify(corpus(mixed), model).collect()}
+    assert {n: r["languages"] for n, r in rows.items()} == {n: ",".join([*texts][:n]) for n in mixed}
+    assert {r["lang_pred"] for r in rows.values()} == {"l0"} and abs(rows[6]["score"] - 3 / 13) < 0.02
+
+
 def test_license_phrases_and_notices(corpus, odd_texts):
     texts = odd_texts | {50: "CC-BY cc by; ALL rights reserved", 51: "Permission is hereby granted, free of charge, to any single person obtaining a copy of this software",
                          52: "general public\nlicense", 53: "all rights are reserved"}
