@@ -25,22 +25,23 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest doc_id stays."""
+    """Of each group of near duplicates, the document with the smallest doc_id stays; those without doc_id all do."""
     groups = simhash_dedup.near_duplicates(docs, NEAR_DUPLICATE_WORDS)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages of over 50 words that occur more than once are cut out.
 
     So are strings of 400 bytes with fewer words, such as text without spaces;
-    characters cut in half go with them.
+    characters cut in half go with them.  Documents without doc_id stay whole.
     """
     passages = substring_dedup.remove_repeated_strings(docs, PASSAGE_WORDS, "words")
     rest = written(passages.withColumn("text", F.col("kept").cast("string")).select(*docs.columns), "without-passages")
     cut = substring_dedup.remove_repeated_strings(rest, REPEATED_BYTES)
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))).otherwise(F.col("kept").cast("string"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import sys
+from collections import Counter
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
@@ -20,3 +21,11 @@ def test_short_worded_passages_and_text_without_spaces_are_cut(spark, corpus):
     rows = corpus_pipeline.remove_repeated_passages(spark, corpus(texts), "").collect()
     assert {r["doc_id"]: r["text"] for r in rows} == {1: "one two", 2: "three four", 3: texts[3], 4: texts[4], 5: "nine <>", 6: "ten ()"}
     assert all(r["n_chars"] == len(r["text"]) for r in rows)
+
+
+def test_documents_without_id_are_kept(spark):
+    docs = spark.createDataFrame([(None, "no id", "en", "web", 5), (None, "no id", "en", "web", 5), (1, "one text", "en", "web", 8), (2, "one text", "en", "web", 8)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    for kept in (left, corpus_pipeline.remove_repeated_passages(spark, left, "")):
+        assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == {(None, "no id"): 2, (1, "one text"): 1}
