@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewise.llm import byte_bpe, language_id, license_scan, mixing, neighbour_search, simhash_dedup, substring_dedup, token_files, url_filter
+from cyclewise.llm import (
+    byte_bpe,
+    filter_audit,
+    language_id,
+    license_scan,
+    mixing,
+    neighbour_search,
+    secret_scan,
+    simhash_dedup,
+    substring_dedup,
+    token_files,
+    url_filter,
+    vector_codes,
+)
 from cyclewise.llm.corpus import hex16, read_table
 
 NEAR_DUPLICATE_WORDS = 3
@@ -97,3 +110,28 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's token ids stand in the corpus, and a checksum of them, as read back from the token files."""
     files = token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
     return token_files.read_token_files(files).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-part code of every embedding and how far it lies from the vector."""
+    return vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each kind stand in each document, and where."""
+    found = secret_scan.scan(read_table(spark, data_dir, "documents"))
+
+    def places(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    return found.select("doc_id", *map(count, secret_scan.BASE_KINDS), F.sha2(places(base), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, at every step of every order of them."""
+    checked = filter_audit.check_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_audit.audit(checked)
