@@ -58,6 +58,16 @@ def locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_table(current(spark, data_dir))
 
 
+def all_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide trip rows of all landed months, the recent ones included."""
+    return wide(spark, data_dir).unionByName(wide_trip_table(current_rides(recent_rides(spark, data_dir))))
+
+
+def all_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location rows of all landed months, the recent ones included."""
+    return locations(spark, data_dir).unionByName(location_table(current_rides(recent_rides(spark, data_dir))))
+
+
 def riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return rider_table(current(spark, data_dir))
 

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewise.functions import clean_station_id
-from cyclewise.operators import bikes, derived, quality, reports, trends
+from cyclewise.operators import bike_summaries, bikes, breaks, cycles, derived, quality, reports, station_lookup, trends
 from cyclewise.operators import stations as station_ops
-from cyclewise.operators.tables import labelled_trips, wide_trip_table
+from cyclewise.operators.tables import labelled_trips
 from cyclewise.plans import common as c
 from cyclewise.plans.storage import register_table, write_and_register, write_table
-from cyclewise.sources.rides import current_rides
 
 
 # ---- table builds -------------------------------------------------------------------------
@@ -129,6 +128,14 @@ def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.unusual_days(reports.daily_trip_counts(c.wide(spark, data_dir)))
 
 
+def trip_cycle_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cycles.trip_cycle_lengths(c.wide(spark, data_dir))
+
+
+def station_share_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breaks.station_share_breaks(c.all_wide(spark, data_dir))
+
+
 def monthly_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_type_mix(c.wide(spark, data_dir))
 
@@ -205,6 +212,22 @@ def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_ops.station_rebalancing_need(c.locations(spark, data_dir), history)
 
 
+def trips_with_station_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = station_ops.station_history(c.station_snapshots(spark, data_dir))
+    return station_lookup.trips_with_station_details(c.all_locations(spark, data_dir), history)
+
+
+def fill_unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_lookup.fill_unknown_stations(c.locations(spark, data_dir), c.stations(spark, data_dir))
+
+
+def station_bikes_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each station and month, then count bikes by month and year from the stored ones alone."""
+    summaries = write_and_register(spark, bike_summaries.station_month_summaries(c.wide(spark, data_dir)), "station_month_bikes",
+                                   c.table_path(spark, "station_month_bikes"), partition_by=())
+    return bike_summaries.station_bikes_by_month(summaries)
+
+
 # ---- bikes ------------------------------------------------------------------------------------
 
 def bike_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +240,7 @@ def bike_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rider_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns among customer trips of all landed months, the recent ones included."""
-    recent = wide_trip_table(current_rides(c.recent_rides(spark, data_dir)))
-    return bikes.rider_return_rate(c.wide(spark, data_dir).unionByName(recent))
+    return bikes.rider_return_rate(c.all_wide(spark, data_dir))
 
 
 def bikes_in_use_peak(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -547,11 +547,14 @@ SELECT source_month, started_at, start_station_id, end_station_id, duration_s, n
 FROM t JOIN q USING (start_station_id, end_station_id)
 WHERE duration_s < q1 - 3 * (q3 - q1) OR duration_s > q3 + 3 * (q3 - q1)"""
 
-RIDER_RETURN_RATE = BASE.replace("current_rows AS (", """
+# The same over all landed months, each table with its own current deliveries.
+ALL_MONTHS_BASE = BASE.replace("current_rows AS (", """
 all_rides AS (SELECT 'old' AS part, * FROM rides UNION ALL SELECT 'recent', * FROM recent_rides),
 current_rows AS (""").replace("FROM rides r", "FROM all_rides r").replace(
     "(SELECT source_file AS f, max(landed_at) AS latest FROM rides GROUP BY source_file) l\n    ON",
-    "(SELECT part AS p, source_file AS f, max(landed_at) AS latest FROM all_rides GROUP BY ALL) l\n    ON r.part = l.p AND") + """
+    "(SELECT part AS p, source_file AS f, max(landed_at) AS latest FROM all_rides GROUP BY ALL) l\n    ON r.part = l.p AND")
+
+RIDER_RETURN_RATE = ALL_MONTHS_BASE + """
 , c AS (SELECT row_number() OVER () AS id, * FROM facts WHERE user_type = 'Customer' AND started_at IS NOT NULL),
 hits AS (SELECT DISTINCT c.id FROM c JOIN facts e ON e.bike_id = c.bike_id AND e.end_station_id = c.start_station_id
            AND e.started_at < c.started_at AND e.ended_at BETWEEN c.started_at - INTERVAL 1 HOUR AND c.started_at)
@@ -577,3 +580,28 @@ p AS (SELECT CAST(moment AS DATE) AS trip_date, arg_min(level, moment) AS at_mid
 SELECT trip_date, trips_started, at_midnight, peak,
   (SELECT min(moment) FROM r WHERE CAST(r.moment AS DATE) = p.trip_date AND level = peak) AS peak_at
 FROM d JOIN p USING (trip_date)"""
+
+TRIPS_WITH_STATION_DETAILS = ALL_MONTHS_BASE + f""",{_STATION_PERIODS}
+SELECT started_at, ended_at,
+  start_station_id, s.station_id IS NOT NULL AS start_listed, s.station_name AS start_station_name, s.capacity AS start_capacity,
+  end_station_id, e.station_id IS NOT NULL AS end_listed, e.station_name AS end_station_name, e.capacity AS end_capacity, source_month
+FROM facts
+LEFT JOIN periods s ON s.station_id = start_station_id AND s.valid_from <= started_at AND (s.valid_to IS NULL OR started_at < s.valid_to)
+LEFT JOIN periods e ON e.station_id = end_station_id AND e.valid_from <= ended_at AND (e.valid_to IS NULL OR ended_at < e.valid_to)"""
+
+FILL_UNKNOWN_STATIONS = BASE + f"""
+, ends AS (SELECT start_station_id AS id, start_lat AS lat, start_lon AS lon FROM facts
+           UNION SELECT end_station_id, end_lat, end_lon FROM facts),
+unsure AS (SELECT DISTINCT lat, lon FROM ends WHERE lat IS NOT NULL AND lon IS NOT NULL AND (id IS NULL OR id NOT IN (SELECT station_id FROM stations))),
+near AS (SELECT p.lat, p.lon, s.station_id, {_haversine('p.lat', 'p.lon', 's.lat', 's.lon')} AS mi
+         FROM unsure p, stations s WHERE {_nan_null('s.lat')} IS NOT NULL AND {_nan_null('s.lon')} IS NOT NULL),
+best AS (SELECT lat, lon, station_id, mi FROM near WHERE mi <= 0.5 QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY mi, station_id) = 1)
+SELECT started_at, ended_at,
+  coalesce(s.station_id, start_station_id) AS start_station_id,
+  CASE WHEN start_station_id IN (SELECT station_id FROM stations) THEN 'given' WHEN s.mi IS NOT NULL THEN 'nearest' ELSE 'unknown' END AS start_source,
+  s.mi AS start_offset_mi, coalesce(e.station_id, end_station_id) AS end_station_id,
+  CASE WHEN end_station_id IN (SELECT station_id FROM stations) THEN 'given' WHEN e.mi IS NOT NULL THEN 'nearest' ELSE 'unknown' END AS end_source,
+  e.mi AS end_offset_mi, source_month
+FROM facts
+LEFT JOIN best s ON s.lat = start_lat AND s.lon = start_lon AND (start_station_id IS NULL OR start_station_id NOT IN (SELECT station_id FROM stations))
+LEFT JOIN best e ON e.lat = end_lat AND e.lon = end_lon AND (end_station_id IS NULL OR end_station_id NOT IN (SELECT station_id FROM stations))"""

@@ -101,7 +101,7 @@ def test_rebuilt_table_leaves_earlier_result_readable(spark, sf0001):
 def test_appended_trips_hold_both_inputs(spark, sf0001):
     both = m.append_landing_trips(spark, sf0001)
     landed = current_rides(read_rides(spark, f"{sf0001}/rides.parquet")).count()
-    assert both.columns == sorted(both.columns) and dict(both.dtypes)["gender_code"] == "int"
+    assert both.columns == sorted(both.columns) and dict(both.dtypes)["gender_code"] == "bigint"
     assert both.where("path IS NULL AND source_file IS NOT NULL").count() == landed
     assert both.where("path IS NOT NULL AND source_file IS NULL").count() == both.count() - landed > 0
 

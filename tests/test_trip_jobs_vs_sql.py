@@ -70,6 +70,8 @@ CASES = [
     ("pair_duration_outliers", trips.pair_duration_outliers, sql.PAIR_DURATION_OUTLIERS),
     ("rider_return_rate", trips.rider_return_rate, sql.RIDER_RETURN_RATE),
     ("unusual_days", trips.unusual_days, sql.UNUSUAL_DAYS),
+    ("trips_with_station_details", trips.trips_with_station_details, sql.TRIPS_WITH_STATION_DETAILS),
+    ("fill_unknown_stations", trips.fill_unknown_stations, sql.FILL_UNKNOWN_STATIONS),
     ("bikes_in_use_peak", trips.bikes_in_use_peak, sql.BIKES_IN_USE_PEAK),
 ]
 
