@@ -45,6 +45,12 @@ TRIP_ROW_SCHEMA = StructType([
 ])
 TRIP_ROW_COLUMNS = TRIP_ROW_SCHEMA.fieldNames()
 
+# Trip rows of either header layout: the newer one has two columns more about the ride.
+_BEFORE_RIDE = TRIP_ROW_COLUMNS.index("duration_s")
+EVERY_TRIP_ROW_SCHEMA = StructType([
+    *TRIP_ROW_SCHEMA.fields[:_BEFORE_RIDE], StructField("ride_id", StringType()), StructField("rideable_type", StringType()), *TRIP_ROW_SCHEMA.fields[_BEFORE_RIDE:]])
+
+
 def rejected_files(headers: DataFrame) -> DataFrame:
     """CSVs that the gate rejects and archives that cannot be read, with the reason spelled out."""
     reason = F.when(F.col("damage").isNotNull(), F.col("damage")).otherwise(F.concat_ws(
@@ -56,8 +62,8 @@ def rejected_files(headers: DataFrame) -> DataFrame:
     return headers.where(~F.col("accepted")).select("path", "member", "header", reason.alias("reason"))
 
 
-def typed_trip_rows(lines: DataFrame) -> DataFrame:
-    """Trip fields given as text, cast once.  Empty text and unparseable numbers become NULL."""
+def typed_trip_rows(lines: DataFrame, *others: str) -> DataFrame:
+    """Trip fields given as text, cast once.  Empty text and unparseable numbers become NULL; ``others`` are kept as they are."""
     def raw(name: str):
         value = F.col(name)
         return F.when(value != "", value)
@@ -76,10 +82,26 @@ def typed_trip_rows(lines: DataFrame) -> DataFrame:
         parse_whole_number(raw("bikeid"), "bigint").alias("bike_id"),
         raw("usertype").alias("user_type"),
         parse_whole_number(raw("birthyear"), "int").alias("birth_year"),
-        parse_whole_number(raw("gender"), "int").alias("gender_code"),
+        parse_whole_number(raw("gender"), "int").alias("gender_code"), *others,
     )
 
 
+def typed_every_trip_rows(lines: DataFrame) -> DataFrame:
+    """The same for lines of either header layout.
+
+    The newer layout has no duration, which is then the time between start and end, and its own words for the rider types.
+    """
+    trips = typed_trip_rows(lines, "newer", "ride_id", "rideable_type")
+    seconds = F.floor((F.col("ended_at") - F.col("started_at")).cast("interval second").cast("decimal(18,6)")).cast("long")
+    word = F.lower(F.trim("user_type"))
+    rider = F.when(word == "member", "Subscriber").when(word == "casual", "Customer")
+    return trips.withColumns({
+        "duration_s": F.when(F.col("newer"), seconds).otherwise(F.col("duration_s")),
+        "user_type": F.when(F.col("newer"), rider).otherwise(F.col("user_type")),
+        **{name: F.when(F.col(name) != "", F.col(name)) for name in ("ride_id", "rideable_type")},
+    }).select(*EVERY_TRIP_ROW_SCHEMA.fieldNames())
+
+
 def zip_member_listing(members: DataFrame) -> DataFrame:
     """Every archive member (any name) and every plain CSV, with size and data lines."""
     return members.where(F.col("in_zip") | F.col("is_csv")).select(

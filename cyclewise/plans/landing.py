@@ -20,6 +20,7 @@ from cyclewise.operators.tables import (
 from cyclewise.plans import common as c
 from cyclewise.plans.storage import register_table, write_and_register, write_table
 from cyclewise.sources import landing as src
+from cyclewise.sources.archives import read_trip_archives
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,26 @@ def landing_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trip_rows(spark, f"{base}/trips")
 
 
+def convert_every_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the landing CSVs of the older and the newer header layout into one monthly trip table and read it back.
+
+    CSVs of any other layout are listed with a reason beside it.
+    """
+    base = c.table_path(spark, f"every_landing_trip-{uuid.uuid4().hex[:8]}")
+    files = _landing(spark, data_dir)
+    write_table(ingest.typed_every_trip_rows(src.extract_every_trip(files)), f"{base}/trips")
+    headers = src.header_verdicts(src.list_headers(files))
+    ingest.rejected_files(headers.where(~src.is_newer_layout("names"))).write.mode("overwrite").parquet(f"{base}/rejects")
+    schema = ingest.EVERY_TRIP_ROW_SCHEMA
+    return spark.read.schema(schema).parquet(f"{base}/trips").select(*schema.fieldNames())
+
+
+def convert_archive_folder(spark: SparkSession, folder: str, trips_path: str) -> DataFrame:
+    """Convert a folder of trip archives and CSVs into monthly trip Parquet, each CSV in a task of its own, and read it back."""
+    write_table(ingest.typed_trip_rows(read_trip_archives(spark, folder)), trips_path)
+    return read_trip_rows(spark, trips_path)
+
+
 def zip_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.zip_member_listing(src.list_members(_landing(spark, data_dir)))
 

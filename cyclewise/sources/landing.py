@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import zipfile
 import zlib
@@ -84,6 +85,18 @@ TRIP_TEXT_SCHEMA = StructType([
     *(StructField(name, StringType()) for name in REQUIRED_COLUMNS),
 ])
 
+# The newer layout of trip CSVs: its columns, and the trip column that each fills, if any.
+NEWER_COLUMNS = {
+    "ride_id": None, "rideable_type": None, "started_at": "starttime", "ended_at": "stoptime",
+    "start_station_name": None, "start_station_id": "startstationid", "end_station_name": None, "end_station_id": "endstationid",
+    "start_lat": "startstationlatitude", "start_lng": "startstationlongitude",
+    "end_lat": "endstationlatitude", "end_lng": "endstationlongitude", "member_casual": "usertype",
+}
+
+# A data line of either layout: ``newer`` tells which, and only newer ones have the two ride columns.
+EVERY_TRIP_TEXT_SCHEMA = StructType([
+    *TRIP_TEXT_SCHEMA.fields, StructField("newer", BooleanType()), StructField("ride_id", StringType()), StructField("rideable_type", StringType())])
+
 LINES_PER_BATCH = 20_000
 
 # The executor-side functions below use only the standard library and pandas; ship them
@@ -115,7 +128,7 @@ def _csv_sources(path: str, content: bytes | None):
         yield name, False, True, len(content), lambda: io.BytesIO(content)
 
 
-def _damage(opener) -> str | None:
+def damage(opener) -> str | None:
     """Why a member cannot be read to its end, if so."""
     try:
         with opener() as raw:
@@ -126,7 +139,7 @@ def _damage(opener) -> str | None:
     return None
 
 
-def _lines(opener) -> Iterator[str]:
+def text_lines(opener) -> Iterator[str]:
     """Text lines ended by LF or CRLF; a byte-order mark is dropped and a lone CR is text."""
     with opener() as raw:
         for line in io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n"):
@@ -142,35 +155,75 @@ def _fields(line: str) -> list[str]:
         return next(csv.reader([line.replace("\r", " ")]), [])
 
 
+def normalized(header: list[str]) -> list[str]:
+    """Header names in lower case without white space."""
+    return [re.sub(r"(?a)\s", "", name.lower()) for name in header]
+
+
 def trip_positions(header: list[str]) -> list[int] | None:
     """Where each of the thirteen trip columns stands, or None if the header does not hold exactly these."""
-    names = ["".join(h.lower().split()) for h in header]
+    names = normalized(header)
     if sorted(n for n in names if n not in DROPPED_COLUMNS) != sorted(REQUIRED_COLUMNS):
         return None
     return [names.index(c) for c in REQUIRED_COLUMNS]
 
 
-def _extract_trips(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The trip fields of every non-empty data line of the accepted CSVs."""
-    csv.field_size_limit(sys.maxsize)
-    rows: list[tuple] = []
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            for member, in_zip, is_csv, _, opener in _csv_sources(path, content):
-                if not is_csv or (in_zip and _damage(opener)):
-                    continue
-                lines = _lines(opener)
-                places = trip_positions(_fields(next(lines, "")))
-                if places is None:
-                    continue
-                for number, line in enumerate(filter(None, lines), 1):
-                    fields = _fields(line)
-                    rows.append((path, member, number, *(fields[i] if i < len(fields) else None for i in places)))
-                    if len(rows) >= LINES_PER_BATCH:
-                        yield pd.DataFrame(rows, columns=TRIP_TEXT_SCHEMA.fieldNames())
-                        rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=TRIP_TEXT_SCHEMA.fieldNames())
+def newer_positions(header: list[str]) -> list[int | None] | None:
+    """Where the newer layout has the thirteen trip columns (None: nowhere) and the two ride columns, or None for another layout."""
+    names = normalized(header)
+    if sorted(filter(None, names)) != sorted(NEWER_COLUMNS):
+        return None
+    filled = {trip: names.index(name) for name, trip in NEWER_COLUMNS.items() if trip}
+    return [*map(filled.get, REQUIRED_COLUMNS), names.index("ride_id"), names.index("rideable_type")]
+
+
+def readable_csvs(path: str, content: bytes | None):
+    """(member, lines) of each CSV of a file that can be read to its end."""
+    for member, in_zip, is_csv, _, opener in _csv_sources(path, content):
+        if is_csv and not (in_zip and damage(opener)):
+            yield member, text_lines(opener)
+
+
+def trip_fields(lines: Iterator[str], newer_too: bool = False) -> Iterator[tuple]:
+    """(line number, texts of the trip columns) for each non-empty data line of an accepted CSV; none for others.
+
+    With ``newer_too`` the newer layout is accepted as well, and each line also tells its layout and ride columns.
+    """
+    header = _fields(next(lines, ""))
+    places, ending = trip_positions(header), (False, None, None) if newer_too else ()
+    if places is None and newer_too and (found := newer_positions(header)):
+        places, ending = found, ()
+    if places is None:
+        return
+    newer = newer_too and not ending
+    for number, line in enumerate(filter(None, lines), 1):
+        fields = _fields(line)
+        texts = [fields[i] if i is not None and i < len(fields) else None for i in places]
+        if newer:
+            texts.insert(len(REQUIRED_COLUMNS), True)
+        yield (number, *texts, *ending)
+
+
+def _extracting(schema: StructType):
+    """Lists the data lines of landing files with the columns of ``schema``, in bounded batches."""
+    names = schema.fieldNames()
+    newer_too = "newer" in names
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        rows: list[tuple] = []
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                for member, lines in readable_csvs(path, content):
+                    for fields in trip_fields(lines, newer_too):
+                        rows.append((path, member, *fields))
+                        if len(rows) >= LINES_PER_BATCH:
+                            yield pd.DataFrame(rows, columns=names)
+                            rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=names)
+
+    return extract
 
 
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,7 +232,7 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for path, content in zip(batch["path"], batch["content"], strict=True):
             for member, in_zip, is_csv, size, opener in _csv_sources(path, content):
-                lines = None if in_zip and _damage(opener) else sum(1 for i, line in enumerate(_lines(opener)) if i and line)
+                lines = None if in_zip and damage(opener) else sum(1 for i, line in enumerate(text_lines(opener)) if i and line)
                 rows.append((path, member, in_zip, is_csv, size, lines))
         yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames()).astype({"data_lines": "Int64"})
 
@@ -194,8 +247,8 @@ def _list_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((path, None, None, "unreadable: damaged archive"))
             for member, in_zip, is_csv, _, opener in _csv_sources(path, content):
                 if is_csv:
-                    damage = _damage(opener) if in_zip else None
-                    rows.append((path, member, None if damage else _fields(next(_lines(opener), "")), damage))
+                    fault = damage(opener) if in_zip else None
+                    rows.append((path, member, None if fault else _fields(next(text_lines(opener), "")), fault))
         yield pd.DataFrame(rows, columns=HEADER_SCHEMA.fieldNames())
 
 
@@ -206,7 +259,12 @@ def _zip_flags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def extract_trips(landing: DataFrame) -> DataFrame:
     """The trip fields, as text, of every data line in the accepted CSVs of the landing files."""
-    return landing.select("path", "content").mapInPandas(_extract_trips, TRIP_TEXT_SCHEMA)
+    return landing.select("path", "content").mapInPandas(_extracting(TRIP_TEXT_SCHEMA), TRIP_TEXT_SCHEMA)
+
+
+def extract_every_trip(landing: DataFrame) -> DataFrame:
+    """The same for CSVs of the older and the newer layout."""
+    return landing.select("path", "content").mapInPandas(_extracting(EVERY_TRIP_TEXT_SCHEMA), EVERY_TRIP_TEXT_SCHEMA)
 
 
 def list_members(landing: DataFrame) -> DataFrame:
@@ -261,3 +319,9 @@ def header_verdicts(headers: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.array_except(req, kept)), ",").alias("missing"),
         F.array_join(F.array_sort(F.array_except(kept, req)), ",").alias("extra"),
     )
+
+
+def is_newer_layout(names: Column | str) -> Column:
+    """Whether normalised header names are those of the newer layout, in any order."""
+    kept = F.filter(names, lambda name: name != "")
+    return F.array_sort(kept) == F.array_sort(F.array(*map(F.lit, NEWER_COLUMNS)))
