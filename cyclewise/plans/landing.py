@@ -20,7 +20,9 @@ from cyclewise.operators.tables import (
 from cyclewise.plans import common as c
 from cyclewise.plans.storage import register_table, write_and_register, write_table
 from cyclewise.sources import landing as src
+from cyclewise.sources import recognise
 from cyclewise.sources.archives import read_trip_archives
+from cyclewise.sources.files import CSV_TRIP_SCHEMA, read_trip_csv_folder
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,25 @@ def convert_archive_folder(spark: SparkSession, folder: str, trips_path: str) ->
     return read_trip_rows(spark, trips_path)
 
 
+def compile_csv_folder(spark: SparkSession, folder: str, trips_path: str, glob: str = "*data.csv") -> DataFrame:
+    """Compile the monthly CSV files of a folder into one trip table, replacing an earlier one, and read it back.
+
+    Files are chosen by name and their columns matched by header name.  Without a file the table is empty.
+    """
+    read_trip_csv_folder(spark, folder, glob, line_breaks=True).write.mode("overwrite").parquet(trips_path)
+    return spark.read.schema(CSV_TRIP_SCHEMA).parquet(trips_path)
+
+
+def recognise_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trip column each column of each landing CSV holds; CSVs that lack one are listed beside it."""
+    base = c.table_path(spark, f"recognised_headers-{uuid.uuid4().hex[:8]}")
+    found = recognise.recognise_columns(_landing(spark, data_dir))
+    found.write.parquet(f"{base}/columns")
+    found = spark.read.schema(found.schema).parquet(f"{base}/columns")
+    recognise.missing_columns(found).write.parquet(f"{base}/missing")
+    return found
+
+
 def zip_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.zip_member_listing(src.list_members(_landing(spark, data_dir)))
 

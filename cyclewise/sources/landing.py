@@ -146,7 +146,7 @@ def text_lines(opener) -> Iterator[str]:
             yield line.removesuffix("\n").removesuffix("\r")
 
 
-def _fields(line: str) -> list[str]:
+def split_fields(line: str) -> list[str]:
     if '"' not in line:
         return line.split(",")
     try:
@@ -189,7 +189,7 @@ def trip_fields(lines: Iterator[str], newer_too: bool = False) -> Iterator[tuple
 
     With ``newer_too`` the newer layout is accepted as well, and each line also tells its layout and ride columns.
     """
-    header = _fields(next(lines, ""))
+    header = split_fields(next(lines, ""))
     places, ending = trip_positions(header), (False, None, None) if newer_too else ()
     if places is None and newer_too and (found := newer_positions(header)):
         places, ending = found, ()
@@ -197,7 +197,7 @@ def trip_fields(lines: Iterator[str], newer_too: bool = False) -> Iterator[tuple
         return
     newer = newer_too and not ending
     for number, line in enumerate(filter(None, lines), 1):
-        fields = _fields(line)
+        fields = split_fields(line)
         texts = [fields[i] if i is not None and i < len(fields) else None for i in places]
         if newer:
             texts.insert(len(REQUIRED_COLUMNS), True)
@@ -248,7 +248,7 @@ def _list_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for member, in_zip, is_csv, _, opener in _csv_sources(path, content):
                 if is_csv:
                     fault = damage(opener) if in_zip else None
-                    rows.append((path, member, None if fault else _fields(next(text_lines(opener), "")), fault))
+                    rows.append((path, member, None if fault else split_fields(next(text_lines(opener), "")), fault))
         yield pd.DataFrame(rows, columns=HEADER_SCHEMA.fieldNames())
 
 

@@ -61,8 +61,8 @@ def test_csv_folder_scan_matches_plain_python(spark, sf001, scratch):
     _unpack_landing(f"{sf001}/landing_files.parquet", folder)
     listing = list_folder(spark, folder)
     assert listing.count() == len(os.listdir(folder))
-    assert csv_layouts(listing).count() >= 2
-    got = read_trip_csv_folder(spark, folder).drop("path", "source_month")
+    assert csv_layouts(listing.where("path LIKE '%.csv'")).count() >= 2
+    got = read_trip_csv_folder(spark, folder).drop("source_month")
     want = pd.DataFrame(expected_trip_rows(f"{sf001}/landing_files.parquet"),
                         columns=["path", "member", "line_no", "source_month", *got.columns])
     assert_same_rows(got, want[got.columns])
