@@ -605,3 +605,12 @@ SELECT started_at, ended_at,
 FROM facts
 LEFT JOIN best s ON s.lat = start_lat AND s.lon = start_lon AND (start_station_id IS NULL OR start_station_id NOT IN (SELECT station_id FROM stations))
 LEFT JOIN best e ON e.lat = end_lat AND e.lon = end_lon AND (end_station_id IS NULL OR end_station_id NOT IN (SELECT station_id FROM stations))"""
+
+# Every landed row of both tables, also of deliveries that were replaced.
+MISSING_BIKES = "WITH current_rows AS (SELECT * FROM rides UNION ALL BY NAME SELECT * FROM recent_rides)," + FACTS_CTE + """
+, t AS (SELECT bike_id, started_at, ended_at, end_station_id FROM facts WHERE bike_id IS NOT NULL AND started_at <= ended_at),
+e AS (SELECT bike_id, ended_at AS unseen_from, min(end_station_id) AS last_station_id FROM t GROUP BY ALL),
+n AS (SELECT e.*, (SELECT min(started_at) FROM t WHERE t.bike_id = e.bike_id AND t.started_at > e.unseen_from) AS back_at,
+        EXISTS (SELECT 1 FROM t WHERE t.bike_id = e.bike_id AND t.started_at <= e.unseen_from AND t.ended_at > e.unseen_from) AS under_way FROM e)
+SELECT * EXCLUDE (under_way) FROM n
+WHERE NOT under_way AND coalesce(back_at, (SELECT max(started_at) FROM t)) > unseen_from + INTERVAL 720 HOUR"""

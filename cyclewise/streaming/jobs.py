@@ -43,7 +43,25 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def run_stream(spark: SparkSession, files: str, schema, step, checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Give all new files of a path pattern to ``step(batch, batch_id)`` and return when none is left."""
+    _run(_stream(spark, files, schema, files_per_batch).writeStream.foreachBatch(step), checkpoint)
+
+
+def newest_version(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame | None:
+    """The newest version (below ``before``) of a state table that holds one folder per version; None if there is none."""
+    try:
+        versions = spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    return versions.where(F.col("version") == versions.select(F.max("version")).scalar())
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch into its own folder, replacing what a failed attempt left there."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
@@ -66,7 +84,7 @@ def run_hourly_trip_counts(spark: SparkSession, files: str, out_path: str,
     """Stream landed rows and keep hourly counts; each batch writes the windows it updated."""
     counts = hourly_trip_counts(_stream(spark, files, RIDES_SCHEMA, files_per_batch))
     _run(counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: _write_batch(df, out_path, bid)), checkpoint)
+        lambda df, bid: write_batch(df, out_path, bid)), checkpoint)
 
 
 def read_hourly_trip_counts(spark: SparkSession, out_path: str) -> DataFrame:
@@ -125,28 +143,18 @@ def run_delivery_stream(spark: SparkSession, files: str, state_path: str,
     the batch are also written to an updates log beside the state.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        try:
-            prev = spark.read.schema(DELIVERY_STATE_SCHEMA).parquet(f"{state_path}/versions")
-            prev = prev.where(F.col("version") < batch_id)
-            prev = prev.where(F.col("version") == prev.select(F.max("version")).scalar())
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            prev = None
+        prev = newest_version(spark, f"{state_path}/versions", DELIVERY_STATE_SCHEMA, batch_id)
         new = cut_lineage(merge_delivery_counts(prev, batch, batch_id))
         new.drop("version").write.mode("overwrite").parquet(f"{state_path}/versions/version={batch_id}")
         changed = new if prev is None else new.join(
             prev, ["source_month", "source_file", "latest_landed_at", "trips"], "left_anti")
-        _write_batch(changed.drop("version"), f"{state_path}/updates", batch_id)
+        write_batch(changed.drop("version"), f"{state_path}/updates", batch_id)
 
-    src = _stream(spark, files, RIDES_SCHEMA, files_per_batch)
-    _run(src.writeStream.foreachBatch(step), checkpoint)
+    run_stream(spark, files, RIDES_SCHEMA, step, checkpoint, files_per_batch)
 
 
 def read_delivery_counts(spark: SparkSession, state_path: str) -> DataFrame:
-    versions = spark.read.schema(DELIVERY_STATE_SCHEMA).parquet(f"{state_path}/versions")
-    last = versions.where(F.col("version") == versions.select(F.max("version")).scalar())
-    return last.select("source_month", "latest_landed_at", "trips")
+    return newest_version(spark, f"{state_path}/versions", DELIVERY_STATE_SCHEMA).select("source_month", "latest_landed_at", "trips")
 
 
 # ---- jobs over a data folder ------------------------------------------------------------------
