@@ -65,10 +65,9 @@ def timestamp_parse_audit(rides: DataFrame) -> DataFrame:
 
 
 def late_rows_report(facts: DataFrame) -> DataFrame:
-    """Per monthly file, trips starting before or after the file's month, and unparsed times."""
-    first = F.to_date(F.concat(F.col("source_month"), F.lit("01")), "yyyyMMdd").cast("timestamp_ntz")
-    after = F.add_months(F.to_date(F.concat(F.col("source_month"), F.lit("01")), "yyyyMMdd"), 1) \
-        .cast("timestamp_ntz")
+    """Per monthly file, trips starting before or after the file's month (never, if its name holds none), and unparsed times."""
+    month = F.try_to_date(F.concat(F.col("source_month"), F.lit("01")), "yyyyMMdd")
+    first, after = month.cast("timestamp_ntz"), F.add_months(month, 1).cast("timestamp_ntz")
     return facts.groupBy("source_month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("started_at") < first, 1)).alias("earlier"),

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewise.functions import weekday_name_of_number
-from cyclewise.operators.tables import where_parsed
+from cyclewise.functions import age_band, weekday_name_of_number
+from cyclewise.operators.tables import JOIN_KEYS, where_parsed
 
 
 def _all_rows() -> Window:
@@ -221,16 +221,24 @@ def long_trips_report(facts: DataFrame) -> DataFrame:
                     (F.col("day_or_longer") / F.col("trips")).alias("long_share"))
 
 
-def duration_by_age_band(joined: DataFrame) -> DataFrame:
-    """Duration, distance and speed per rider type and age band over joined trips."""
-    t = joined.where(F.col("duration_min").isNotNull() & F.col("age_band").isNotNull())
-    both = F.col("distance_mi").isNotNull() & (F.col("duration_min") > 0)
-    g = t.groupBy("user_type", "age_band").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg("duration_min").alias("mean_duration_min"),
-        F.avg("distance_mi").alias("mean_distance_mi"),
-        F.sum(F.when(both, F.col("distance_mi"))).alias("dist_sum"),
-        F.sum(F.when(both, F.col("duration_min") / 60.0)).alias("hours_sum"),
+def duration_by_age_band(facts: DataFrame) -> DataFrame:
+    """Duration, distance and speed per rider type and age band over location rows joined to rider rows.
+
+    Both sides come from the same trips, so no join is run: a rider row counts once for each trip with its stations and
+    times, and takes their distances together.  One scan and one shuffle by these keys do it.
+    """
+    same_key = Window.partitionBy(*JOIN_KEYS)
+    keyed = F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull() & F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
+    matched = where_parsed(facts, keyed).select(
+        "user_type", age_band("age").alias("age_band"), "duration_min", "reason", F.count(F.lit(1)).over(same_key).alias("n"),
+        F.count("distance_mi").over(same_key).alias("measured"), F.sum("distance_mi").over(same_key).alias("miles"))
+    moving = F.when(F.col("duration_min") > 0, F.col("measured"))
+    g = matched.where(F.col("reason").isNull() & F.col("age_band").isNotNull()).groupBy("user_type", "age_band").agg(
+        F.sum("n").alias("trips"),
+        (F.sum(F.col("duration_min") * F.col("n")) / F.sum("n")).alias("mean_duration_min"),
+        F.try_divide(F.sum("miles"), F.sum("measured")).alias("mean_distance_mi"),
+        F.sum(F.when(moving > 0, F.col("miles"))).alias("dist_sum"),
+        F.sum(F.when(moving > 0, F.col("duration_min") / 60.0 * moving)).alias("hours_sum"),
     )
     return g.select("user_type", "age_band", "trips", "mean_duration_min", "mean_distance_mi",
                     F.try_divide(F.col("dist_sum"), F.col("hours_sum")).alias("mean_speed_mph"))

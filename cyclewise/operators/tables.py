@@ -39,6 +39,9 @@ WIDE_COLUMNS = [
     "bike_id", "user_type", "birth_year", "age", "gender_code", "source_month",
 ]
 JOIN_KEYS = ["start_station_id", "end_station_id", "started_at", "ended_at"]
+MATCH_KEYS = [*JOIN_KEYS, "_spread"]
+LOCATION_VALUES = ["start_lat", "start_lon", "end_lat", "end_lon", "distance_mi"]
+RIDER_VALUES = ["duration_min", "user_type", "birth_year", "age", "gender", "age_band"]
 
 
 def where_parsed(df: DataFrame, condition: Column) -> DataFrame:
@@ -205,25 +208,35 @@ def labelled_trips(current: DataFrame, bands=AGE_BANDS) -> DataFrame:
     )
 
 
-def trip_outer_join(locations: DataFrame, riders: DataFrame) -> DataFrame:
-    """Full outer join of location and rider rows on stations and times.
+def _join_side(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The join keys and ``columns``, with a value that spreads rows whose keys never match.
 
     A NULL key never matches, but all NULL-key rows would hash to the same
     partition and pile onto one task.  Each row with a NULL key therefore
-    gets a spreading value, a hash of its own columns, as an extra join key
-    (rows with full keys get 0), so those rows scatter over all partitions
-    and still match nothing.  One scan of each side, one shuffle join.
+    gets a hash of its own columns as an extra join key (rows with full keys
+    get 0), so those rows scatter over all partitions and still match
+    nothing.  The hash is deterministic, so a retried task routes rows the same way.
     """
-    loc_cols = ["start_lat", "start_lon", "end_lat", "end_lon", "distance_mi"]
-    rider_cols = ["duration_min", "user_type", "birth_year", "age", "gender", "age_band"]
     keyed = F.lit(True)
     for k in JOIN_KEYS:
         keyed = keyed & F.col(k).isNotNull()
-    def spread(cols: list[str]):
-        # A hash of the row's own values: deterministic, so a retried task routes rows the same way.
-        return F.when(keyed, F.lit(0).cast("long")).otherwise(F.xxhash64(*JOIN_KEYS, *cols)).alias("_spread")
-
-    loc = locations.select(*JOIN_KEYS, *loc_cols, spread(loc_cols))
-    rid = riders.select(*JOIN_KEYS, *rider_cols, spread(rider_cols))
-    joined = loc.join(rid, [*JOIN_KEYS, "_spread"], "full_outer")
-    return joined.select(*JOIN_KEYS, *loc_cols, *rider_cols)
+    spread = F.when(keyed, F.lit(0).cast("long")).otherwise(F.xxhash64(*JOIN_KEYS, *columns))
+    return rows.select(*JOIN_KEYS, *columns, spread.alias("_spread"))
+
+
+def location_side(locations: DataFrame) -> DataFrame:
+    return _join_side(locations, LOCATION_VALUES)
+
+
+def rider_side(riders: DataFrame) -> DataFrame:
+    return _join_side(riders, RIDER_VALUES)
+
+
+def match_trips(locations: DataFrame, riders: DataFrame) -> DataFrame:
+    """Full outer join of both prepared sides."""
+    return locations.join(riders, MATCH_KEYS, "full_outer").select(*JOIN_KEYS, *LOCATION_VALUES, *RIDER_VALUES)
+
+
+def trip_outer_join(locations: DataFrame, riders: DataFrame) -> DataFrame:
+    """Full outer join of location and rider rows on stations and times: one scan of each side, one shuffle join."""
+    return match_trips(location_side(locations), rider_side(riders))

@@ -87,3 +87,22 @@ def write_and_register(spark: SparkSession, df: DataFrame, name: str, path: str,
     register_table(spark, name, version, df.schema, partition_by, database=database)
     _drop_older(spark, qualified(name, database), version)
     return spark.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
+def write_bucketed(spark: SparkSession, df: DataFrame, name: str, path: str, keys: Sequence[str], buckets: int | None = None,
+                   database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Write a table into buckets by ``keys``, sorted within them, register it and return it.
+
+    Tables with the same keys and number of buckets (by default the session's number of shuffle partitions) are
+    joined and grouped by these keys without a shuffle.  The rows are dealt out once, so a bucket is one file.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_database(spark, database)
+    full, version = qualified(name, database), uuid.uuid4().hex
+    written = qualified(f"{name}_{version}", database)
+    (df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", f"{path}/{version}").saveAsTable(written))
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {full}")
+    _drop_older(spark, full, f"{path}/{version}")
+    return spark.table(full)

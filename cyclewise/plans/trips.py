@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclewise.functions import clean_station_id
 from cyclewise.operators import bike_summaries, bikes, breaks, cycles, derived, quality, reports, station_lookup, trends
 from cyclewise.operators import stations as station_ops
-from cyclewise.operators.tables import labelled_trips
+from cyclewise.operators.tables import MATCH_KEYS, labelled_trips, location_side, match_trips, rider_side
 from cyclewise.plans import common as c
-from cyclewise.plans.storage import register_table, write_and_register, write_table
+from cyclewise.plans.storage import register_table, write_and_register, write_bucketed, write_table
 
 
 # ---- table builds -------------------------------------------------------------------------
@@ -54,6 +54,14 @@ def trip_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.joined(spark, data_dir)
 
 
+def stored_trip_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the location and rider tables laid out by the columns that join them, and join them without moving a row."""
+    sides = []
+    for name, side in (("locations", location_side(c.locations(spark, data_dir))), ("riders", rider_side(c.riders(spark, data_dir)))):
+        sides.append(write_bucketed(spark, side, f"{name}_by_trip", c.table_path(spark, f"{name}_by_trip"), MATCH_KEYS))
+    return match_trips(*sides)
+
+
 # ---- dashboard --------------------------------------------------------------------------------
 
 def user_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +157,7 @@ def long_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.duration_by_age_band(c.joined(spark, data_dir))
+    return reports.duration_by_age_band(c.facts(spark, data_dir))
 
 
 # ---- stations ---------------------------------------------------------------------------------

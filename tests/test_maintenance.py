@@ -86,9 +86,10 @@ def test_emptied_month_loses_its_rows(spark, scratch):
         assert [r["source_month"] for r in spark.read.schema(m.RIDER_SCHEMA_DDL).parquet(path).collect()] == ["201806"]
 
 
-def test_export_keeps_spaces(spark, scratch):
-    m.export_csv(spark.createDataFrame([(" Subscriber ",)], "user_type string"), f"{scratch}/csv")
-    assert m.read_csv_export(spark, f"{scratch}/csv", "user_type string").collect() == [(" Subscriber ",)]
+def test_export_keeps_texts_as_they_are(spark, scratch):
+    kinds = [" Subscriber ", 'a "b", c', "line\nbreak", "back\\slash"]
+    m.export_csv(spark.createDataFrame([(kind,) for kind in kinds], "user_type string"), f"{scratch}/csv")
+    assert sorted(r[0] for r in m.read_csv_export(spark, f"{scratch}/csv", "user_type string").collect()) == sorted(kinds)
 
 
 def test_rebuilt_table_leaves_earlier_result_readable(spark, sf0001):

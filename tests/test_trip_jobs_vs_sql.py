@@ -14,6 +14,7 @@ CASES = [
     ("wide_trip_table", trips.wide_trip_table_build, sql.WIDE_TRIP_TABLE),
     ("station_table_load", trips.station_table_load, sql.STATION_SNAPSHOT),
     ("trip_outer_join", trips.trip_outer_join, sql.TRIP_OUTER_JOIN),
+    ("stored_trip_join", trips.stored_trip_join, sql.TRIP_OUTER_JOIN),
     ("user_type_share", trips.user_type_share, sql.USER_TYPE_SHARE),
     ("type_day_breakdown", trips.type_day_breakdown, sql.TYPE_DAY_BREAKDOWN),
     ("measure_summary", trips.measure_summary, sql.MEASURE_SUMMARY),
@@ -81,3 +82,13 @@ CASES = [
 def test_job_matches_duckdb(spark, data_root, dataset, name, job, query):
     data_dir = f"{data_root}/{dataset}"
     assert_same_rows(job(spark, data_dir), duck(data_dir, query))
+
+
+def test_stored_join_moves_no_rows(spark, sf0001):
+    """Both tables are read bucket by bucket: the plan has no exchange, and rows without full keys are spread over the buckets."""
+    joined = trips.stored_trip_join(spark, sf0001)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    stored = spark.table("cyclewise.locations_by_trip").where("start_station_id IS NULL OR started_at IS NULL OR end_station_id IS NULL")
+    assert len({path.rsplit("_", 1)[-1] for path in stored.inputFiles()}) == 8
+    assert stored.selectExpr("_metadata.file_name").distinct().count() > 1
