@@ -13,9 +13,11 @@ unpacks a block in one step.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import uuid
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -105,13 +107,25 @@ class _Words(dict):
         return ids
 
 
-def _write_files(folder: str, tokenizer_json, end_id: int, bits: int):
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _worker_words(tokenizer_json: str) -> _Words:
+    """The words that this Python worker has encoded so far, kept for its later tasks.
+
+    Spark reuses workers, and what a task imports outlives it; so the table stands where modules do.
+    """
+    kept = sys.modules.setdefault("_encoded_words_of_worker", ModuleType("_encoded_words_of_worker"))
+    key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
+    if getattr(kept, "tokenizer", None) != key:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
+        tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
-        words, closing = _Words(tokenizer), np.array([end_id], "<u4").tobytes()
+        kept.tokenizer, kept.words = key, _Words(tokenizer)
+    return kept.words
+
+
+def _write_files(folder: str, tokenizer_json, end_id: int, bits: int):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, closing = _worker_words(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
         path = f"{folder}/{uuid.uuid4().hex}.tokens"
         doc_ids, ends, offsets, held, out = [], [], [0], [], None
 
