@@ -5,13 +5,17 @@ into balanced parts that separate few neighbours.  A small classifier
 learns which parts a vector's neighbours lie in.  It places every vector in its most
 probable part and sends a query to several; the vectors there
 are ranked by their exact cosine.
+
+Parts that hold many vectors are cut again, each by a classifier of its own that is
+fitted to a bounded sample of the part, so parts stay small as the table grows.
 """
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -26,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The parts and the classifier are fitted on this many vectors at most.
 SAMPLE_ROWS = 6000
 PARTS, NEIGHBOURS = 16, 10
+# A part with more vectors than this is cut into as many parts as bring them below it, up to MOST_PARTS.
+PART_ROWS, MOST_PARTS = 1 << 16, 64
 # Queries visit as many parts as it takes to meet this share of the held-out vectors' neighbours.
 SHARE_FOUND, HELD_OUT = 0.96, 5
 TRAINING_STEPS, HIDDEN = 400, 128
@@ -69,7 +75,16 @@ def balanced_parts(near: np.ndarray, parts: int) -> np.ndarray:
 class Router:
     """A network with one hidden layer that gives the probability of each part."""
 
-    def __init__(self, vectors: np.ndarray, target: np.ndarray):
+    def __init__(self, weights: list[np.ndarray]):
+        self.weights = weights
+
+    @classmethod
+    def trained(cls, vectors: np.ndarray, target: np.ndarray) -> Router:
+        router = cls([])
+        router._train(vectors, target)
+        return router
+
+    def _train(self, vectors: np.ndarray, target: np.ndarray) -> None:
         rng = np.random.default_rng(1)
         self.weights = [rng.normal(0, 1, (vectors.shape[1], HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN**-0.5, (HIDDEN, target.shape[1])), np.zeros(target.shape[1])]
         mean, spread = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
@@ -94,23 +109,30 @@ class Router:
 
 @dataclass
 class Partitions:
-    """A fitted router, the number of components it takes, and how many parts a query visits."""
+    """A fitted router, how many parts a query visits, and the partitions of the parts that are cut again."""
 
     router: Router
-    size: int
     visits: int
-
-
-def fit(vectors: DataFrame) -> Partitions | None:
-    """Learn from at most SAMPLE_ROWS vectors, drawn by a hash of their id."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()["embedding"]
-    if sample.empty:
-        return None
-    size = int(sample.map(len).mode()[0])
-    unit = _unit(sample[sample.map(len) == size])
-    parts = min(PARTS, len(unit) // (8 * NEIGHBOURS))
+    inner: dict[int, Partitions] = field(default_factory=dict)
+
+    def route(self, unit: np.ndarray, visiting: bool) -> tuple[np.ndarray, np.ndarray]:
+        """(row, part) for the part that each row belongs to or, if ``visiting``, for those that it visits."""
+        order = np.argsort(-self.router.probabilities(unit), axis=1)[:, : self.visits if visiting else 1]
+        rows, parts = np.repeat(np.arange(len(unit)), order.shape[1]), order.ravel()
+        found = [(rows[keep := ~np.isin(parts, list(self.inner))], parts[keep] * (MOST_PARTS + 1))]
+        for part, inner in self.inner.items():
+            here = rows[parts == part]
+            if len(here):
+                row, deeper = inner.route(unit[here], visiting)
+                found.append((here[row], part * (MOST_PARTS + 1) + 1 + deeper // (MOST_PARTS + 1)))
+        return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def fit_sample(unit: np.ndarray, parts: int) -> Partitions:
+    """Partitions learned from unit vectors; fewer than ``parts`` if these are few."""
+    parts = min(parts, len(unit) // (8 * NEIGHBOURS))
     if parts < 2:
-        return Partitions(Router(unit, np.ones((len(unit), 1))), size, 1)
+        return Partitions(Router.trained(unit, np.ones((len(unit), 1))), 1)
     tried, unit = unit[::HELD_OUT], np.delete(unit, np.s_[::HELD_OUT], axis=0)
     cosine = unit.astype(np.float32) @ unit.T.astype(np.float32)
     np.fill_diagonal(cosine, -2)
@@ -118,25 +140,60 @@ def fit(vectors: DataFrame) -> Partitions | None:
     part = balanced_parts(near, parts)
     target = np.zeros((len(unit), parts))
     np.add.at(target, (np.repeat(np.arange(len(unit)), NEIGHBOURS), part[near.ravel()]), 1 / NEIGHBOURS)
-    router = Router(unit, target)
+    router = Router.trained(unit, target)
 
     place = router.probabilities(unit).argmax(axis=1)
     visit = np.argsort(np.argsort(-router.probabilities(tried), axis=1), axis=1)
     wanted = place[np.argpartition(-(tried @ unit.T), NEIGHBOURS, axis=1)[:, :NEIGHBOURS]]
-    return Partitions(router, size, int(np.quantile(np.take_along_axis(visit, wanted, 1), SHARE_FOUND, method="higher")) + 1)
+    return Partitions(router, int(np.quantile(np.take_along_axis(visit, wanted, 1), SHARE_FOUND, method="higher")) + 1)
+
+
+def _fit_part(part_rows: int):
+    def fit_part(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("vec_id").head(SAMPLE_ROWS)
+        fitted = fit_sample(_unit(rows["embedding"]), min(MOST_PARTS, -(-int(rows["vectors"].iloc[0]) // part_rows)))
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "fitted": [pickle.dumps((fitted.router.weights, fitted.visits))]})
+    return fit_part
 
 
-def _place(router: Router, visits: int):
+def fit(vectors: DataFrame, size: int, sample: np.ndarray, part_rows: int = PART_ROWS) -> tuple[Partitions, DataFrame]:
+    """Partitions fitted to a sample of unit vectors, with large parts cut again by what a sample of each teaches; and the vectors with their parts."""
+    fitted = fit_sample(sample, PARTS)
+    placed = _placed(vectors, fitted, size)
+    counts = placed.groupBy("part").agg(F.count("*").alias("vectors")).where(F.col("vectors") > part_rows)
+    drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < F.lit(float(SAMPLE_ROWS) * (1 << 30)) / F.col("vectors")
+    learned = placed.join(F.broadcast(counts), "part").where(drawn).groupBy("part").applyInPandas(_fit_part(part_rows), "part int, fitted binary")
+    # One small classifier for each of at most PARTS parts reaches the driver.
+    for part, weights in learned.collect():
+        weights, visits = pickle.loads(weights)
+        fitted.inner[part // (MOST_PARTS + 1)] = Partitions(Router(weights), visits)
+    return fitted, _placed(vectors, fitted, size) if fitted.inner else placed
+
+
+def _place(fitted: Partitions, visiting: bool, sizes: dict[int, int], least: int):
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if batch.empty:
                 continue
-            likely = router.probabilities(_unit(batch["embedding"]))
-            order = np.argsort(-likely, axis=1)[:, :visits]
-            yield batch.loc[batch.index.repeat(order.shape[1])].assign(part=order.ravel())
+            row, part = fitted.route(_unit(batch["embedding"]), visiting)
+            if visiting:
+                held = np.bincount(row, weights=[sizes.get(p, 0) for p in part], minlength=len(batch))
+                short = np.flatnonzero(held < least)
+                keep = ~np.isin(row, short)
+                row = np.concatenate([row[keep], np.repeat(short, len(sizes))])
+                part = np.concatenate([part[keep], np.tile(np.array(list(sizes), part.dtype), len(short))])
+            yield batch.iloc[row].assign(part=part)
     return place
 
 
+def _placed(rows: DataFrame, fitted: Partitions, size: int, visiting: bool = False, sizes: dict[int, int] | None = None, least: int = 0) -> DataFrame:
+    """Rows with the part they belong to or, if ``visiting``, once for each part they visit.
+
+    ``sizes`` has the number of vectors of each part.  A row whose parts hold fewer than ``least`` visits all.
+    """
+    return written(rows.where(F.size("embedding") == size).mapInPandas(_place(fitted, visiting, sizes or {}, least), "vec_id long, embedding array<double>, part int"), "placed")
+
+
 def _compare(k: int):
     def compare(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -160,26 +217,28 @@ def _compare(k: int):
     return compare
 
 
-def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+def nearest(queries: DataFrame, vectors: DataFrame, k: int, part_rows: int = PART_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` nearest found by cosine, ties to the smaller vec_id.
 
     Both tables hold vec_id and embedding.  A query is not its own
     neighbour.  Unusable vectors, and those with another number of components than
     most, take no part.  Any number of rows may fall into one part:
-    it is compared in slices of bounded size.
+    it is compared in slices of bounded size.  A query visits further parts if those chosen hold
+    too few vectors, so it gets ``k`` neighbours wherever there are as many.  Repeated rows of a vector
+    are neighbours each; other columns are ignored.
     """
     vectors, queries = usable(vectors), usable(queries)
-    fitted = fit(vectors)
-    if fitted is None:
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()["embedding"]
+    if sample.empty:
         return vectors.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score").limit(0)
-
-    def placed(rows: DataFrame, visits: int) -> DataFrame:
-        return written(rows.where(F.size("embedding") == fitted.size).mapInPandas(_place(fitted.router, visits), "vec_id long, embedding array<double>, part int"), "placed")
+    size = int(sample.map(len).mode()[0])
+    fitted, members = fit(vectors, size, _unit(sample[sample.map(len) == size]), part_rows)
 
     def slices(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("part").agg(F.ceil(F.count("*") / SLICE_ROWS).cast("int").alias(name))
 
-    members, asked = placed(vectors, 1), placed(queries, fitted.visits)
+    sizes = dict(members.groupBy("part").count().collect())
+    asked = _placed(queries, fitted, size, True, sizes, k + 1)
     counts = F.broadcast(slices(members, "slices").join(slices(asked, "query_slices"), "part"))
 
     def dealt(rows: DataFrame, own: str, other: str, own_count: str, other_count: str) -> DataFrame:

@@ -29,3 +29,22 @@ def test_documents_without_id_are_kept(spark):
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     for kept in (left, corpus_pipeline.remove_repeated_passages(spark, left, "")):
         assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == {(None, "no id"): 2, (1, "one text"): 1}
+
+
+def test_identified_language_replaces_the_label(spark):
+    """Made-up texts: a wrong and a missing label are put right, texts without letters go, and without labels all others stay."""
+    english, german = "the cat sat on the mat and they were with their other friends ", "der hund und die katze sind nicht mit einer anderen freundin "
+    docs = spark.createDataFrame([(i, text * 20, lang, "web", 5) for i, (text, lang) in enumerate([(english, "en"), (english, "en"), (german, "de"), (german, "de"), (german, None), (english * 2, "de"), ("12 ", "en")])]
+                                 + [(9, None, "en", "web", 0)], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r.doc_id: r.lang for r in found.collect()} == {0: "en", 1: "en", 2: "de", 3: "de", 4: "de", 5: "en"}
+    unlabelled = docs.withColumn("lang", docs["lang"].substr(9, 1)).replace("", None, "lang")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, unlabelled, "").collect()} == set(range(6))
+
+
+def test_stages_on_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        left = stage(spark, docs, "")
+        assert left.count() == 0

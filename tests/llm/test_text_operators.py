@@ -128,6 +128,32 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     assert found[found["query_id"] == 3000].sort_values("rank")["vec_id"].tolist() == [3001, 3002, 3003, 3004, 3005]
 
 
+def test_neighbours_in_clustered_vectors_with_parts_cut_again(spark):
+    """Parts are cut until they are small; queries then visit few of them and still find their neighbours."""
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(200, 16))
+    x = centres[rng.integers(0, 200, 12000)] + rng.normal(size=(12000, 16)) * 0.15
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(x)], "vec_id long, embedding array<double>, part string")
+    vectors = neighbour_search.usable(table)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    fitted, _ = neighbour_search.fit(vectors, 16, unit[:3000], 200)
+    rows, parts = fitted.route(unit, False)
+    visited = np.bincount(fitted.route(unit[::50], True)[0])
+    assert len(fitted.inner) > 8 and len(rows) == len(x) and visited.mean() <= len(set(parts.tolist())) / 4
+    found = neighbour_search.nearest(table.where("vec_id % 50 = 0"), table, 5, 200).toPandas()
+    hits = 0
+    for query, near in found.groupby("query_id"):
+        cosine = unit @ unit[query]
+        cosine[query] = -2
+        hits += len(set(near["vec_id"]) & set(np.argsort(-cosine)[:5].tolist()))
+    assert hits / (5 * 240) >= 0.9
+
+
+def test_every_query_gets_all_candidates_if_there_are_few(spark):
+    table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in neighbour_search.nearest(table, table, 5).groupBy("query_id").count().collect()} == {(i, 3) for i in range(4)}
+
+
 def test_empty_tables(spark, corpus):
     empty = corpus({1: "x"}).limit(0)
     ranks = byte_bpe.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
