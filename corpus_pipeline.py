@@ -18,10 +18,15 @@ PASSAGE_WORDS = 51
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any text in a language go; the others stay as they are."""
+    """Documents without any text in a language go; the others stay, under the language that their text is in.
+
+    Where nothing is labelled no language is known, and all documents with a letter stay as they are.
+    """
     model = language_id.train(docs.select("text", "lang"))
-    found = language_id.identify(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model).withColumn("lang", F.col("lang_pred"))
+    return found.where(F.col("lang") != language_id.UNDETERMINED).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
