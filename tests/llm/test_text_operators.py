@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cyclewise.llm import byte_bpe, language_id, license_scan, mixing, neighbour_search, token_files, url_filter
+from cyclewise.llm import byte_bpe, language_id, license_scan, license_texts, mixing, neighbour_search, token_files, url_filter
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -86,6 +87,93 @@ def test_license_phrases_and_notices(corpus, odd_texts):
     assert rows[52]["base_labels"] == "gpl" and rows[53]["labels"] == "" and rows[0]["n_words"] == 0 and len(rows) == len(texts)
 
 
+def test_license_phrases_equal_a_plain_search(corpus):
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choices(["cc", "BY", "general", "public", "license", "all", "rights", "reserved"], k=rng.randrange(80))) for i in range(60)}
+    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    for row in license_scan.scan(corpus(texts)).collect():
+        words = texts[row["doc_id"]].lower().split()
+        found = [(i, label) for i in range(len(words)) for label, phrase in phrases.items() if words[i: i + len(phrase)] == phrase]
+        places = [i for i, _ in found]
+        assert (row["n_words"], row["n_base"], row["base_labels"]) == (len(words), len(found), ",".join(sorted({label for _, label in found})))
+        assert (row["first_word"], row["last_word"]) == (min(places, default=None), max(places, default=None))
+
+
+def test_whole_license_texts(corpus):
+    # Made-up files: licenses in prose, one reworded in places, one with its end missing, and one that only shares phrases.
+    prose = "The riders of this city return their bikes in the evening. " * 30
+    bsd = license_texts.BSD_3_CLAUSE.replace("the copyright holder nor", "Example City Bikes nor").replace("written ", "")
+    texts = {1: prose + license_texts.MIT + prose, 2: bsd, 3: license_texts.ISC[: len(license_texts.ISC) // 2], 4: license_texts.BSD_2_CLAUSE,
+             5: prose + "in no event shall the authors be liable for any claim", 6: license_texts.ZLIB.upper(), 7: license_texts.GPL_3_NOTICE}
+    spans = license_scan.find_spans(corpus(texts), license_scan.LICENSES).collect()
+    assert {(r["doc_id"], r["label"]) for r in spans} == {(1, "mit"), (2, "bsd-3-clause"), (4, "bsd-2-clause"), (6, "zlib"), (7, "gpl")}
+    assert len(spans) == 5 and {r["start"] for r in spans if r["doc_id"] == 1} == {len(prose.split())}
+    assert {r["coverage"] == 1 for r in spans if r["doc_id"] != 2} == {True}
+
+
+def _plain_templates(urls):
+    """{(host, shape): (template, blocked share)} of (host, shape, verdict), by loops over dictionaries."""
+    counts = {}
+    for host, shape, verdict in urls:
+        labelled, blocked = counts.get((host, shape), (0, 0))
+        counts[host, shape] = labelled + (verdict is not None), blocked + (verdict == "block")
+    template = {key: key[1] for key in counts}
+
+    def totals(name):
+        found = {}
+        for key, (labelled, blocked) in counts.items():
+            a, b = found.get((key[0], name(key)), (0, 0))
+            found[key[0], name(key)] = a + labelled, b + blocked
+        return found
+
+    def parent(path):
+        parts = path.split("/")
+        place = max((i for i, p in enumerate(parts) if i and p not in ("", "*")), default=None)
+        return path if place is None else "/".join([*parts[:place], "*", *parts[place + 1:]])
+
+    while True:
+        nodes = {key: n for key, n in totals(template.get).items() if n[0]}
+        groups = {}
+        for (host, path), n in nodes.items():
+            a, b = groups.get((host, parent(path)), (0, 0))
+            groups[host, parent(path)] = a + n[0], b + n[1]
+        merged = {}
+        for (host, path), (n, blocked) in nodes.items():
+            total, total_blocked = groups[host, parent(path)]
+            if parent(path) != path and total > n:
+                rate, others = total_blocked / total, total - n
+                if abs(blocked / n - (total_blocked - blocked) / others) <= 1.96 * (rate * (1 - rate) * (1 / n + 1 / others)) ** 0.5:
+                    merged[host, path] = parent(path)
+        if not merged:
+            final = totals(template.get)
+            return {key: (t, (final[key[0], t][1] + 2.5) / (final[key[0], t][0] + 5)) for key, t in template.items()}
+        template = {key: merged.get((key[0], t), t) for key, t in template.items()}
+
+
+def test_path_trees_equal_a_plain_version(spark):
+    # Made-up paths of up to five segments, blocked more often under some branches than under others.
+    rng = random.Random(6)
+    urls = []
+    for _ in range(3000):
+        path = [rng.choice("abc") for _ in range(rng.randrange(1, 5))] + rng.choice([[], ["*"], [""]])
+        blocked = rng.random() < (0.9 if path[0] == "a" else 0.1)
+        urls.append((rng.choice("xyz"), "/" + "/".join(path), rng.choice([None, "block" if blocked else "allow"])))
+    found = url_filter.learn_templates(spark.createDataFrame(urls, "host string, shape string, verdict string")).collect()
+    want = _plain_templates(urls)
+    assert {(r["host"], r["shape"]): r["template"] for r in found} == {key: t for key, (t, _) in want.items()} and len(found) == len(want)
+    assert all(abs(r["blocked_share"] - want[r["host"], r["shape"]][1]) < 1e-12 for r in found)
+    assert any(t.startswith("/*/*/*") for t, _ in want.values())
+
+
+def test_rare_segments_of_crowded_places_are_wildcards(spark):
+    # Made-up urls: one host has a page for each of many names, another only a few pages.
+    names = [a + b for a in "abcdefgh" for b in "klmnopqr"]
+    paths = [("big", f"/{part}/{name}/") for part in ("news", "shop") for name in names] + [("big", "/news/all/")] * 40 + [("small", "/news/ak/"), ("small", "")]
+    shapes = url_filter.with_shapes(spark.createDataFrame(paths, "host string, path string")).collect()
+    assert len(shapes) == len(paths)
+    assert {(r["host"], r["shape"]) for r in shapes} == {("big", "/news/*/"), ("big", "/shop/*/"), ("big", "/news/all/"), ("small", "/news/ak/"), ("small", "")}
+
+
 def test_url_rules_and_learned_templates(spark):
     # Made-up urls: one host's /ads/ pages are blocked by a rule under one subdomain only.
     urls = ["http://A.Net/x?y", "http://b.example.net/en/1", "ftp://example.org#top", "no scheme", None, "http://notnet/en/"]
