@@ -23,6 +23,8 @@ BLOCK, ALLOW = "block", "allow"
 LONG_SEGMENT = 24
 # Where a host has more different segments than this, those are variable too that fewer than one in so many urls have.
 MANY_SEGMENTS = 32
+# The urls of each host are dealt into so many slices, so that a very common host is not the work of one task.
+SLICES = 32
 # Rates this many standard errors apart are different.
 DIFFERENT = 1.96
 # Every template starts with so many imagined urls, half of them blocked; one with this share of blocked urls is rejected.
@@ -83,7 +85,9 @@ def with_shapes(urls: DataFrame) -> DataFrame:
         return F.when(lasting.isNull() | (segment == "") | F.array_contains(lasting, segment), segment).otherwise("*")
 
     shape = F.when(F.col("lasting").isNull(), F.col("shape")).otherwise(F.array_join(F.transform(F.split("shape", "/"), general), "/"))
-    return shaped.join(lasting_segments(shaped), "host", "left").withColumn("shape", shape).drop("lasting")
+    hosts = lasting_segments(shaped).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)).cast("array<bigint>")))
+    sliced = shaped.withColumn("slice", F.monotonically_increasing_id() % SLICES)
+    return sliced.join(hosts, ["host", "slice"], "left").withColumn("shape", shape).drop("lasting", "slice")
 
 
 def learn_templates(urls: DataFrame) -> DataFrame:

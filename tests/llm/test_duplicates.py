@@ -64,6 +64,20 @@ def test_radius_search_equals_brute_force(spark):
     assert found == {(a, b) for a, x in zip(signed, values) for b, y in zip(signed, values) if a != b and (x ^ y).bit_count() <= 3}
 
 
+def _weighted_majority(text: str | None) -> int:
+    words = [w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))]
+    terms = []
+    for first, *second in zip(words, words[1:]) if len(words) > 1 else [words] if words else []:
+        value = xxhash.xxh64_intdigest(first, 42)
+        terms.append((xxhash.xxh64_intdigest(second[0], value) if second else value, -(-len(first + b"".join(second)) // 2)))
+    return sum(1 << b for b in range(64) if 2 * sum(w for h, w in terms if h >> b & 1) > sum(w for _, w in terms))
+
+
+def test_fingerprints_equal_a_plain_version(corpus, odd_texts):
+    found = {r["doc_id"]: r["bits"] % (1 << 64) for r in fingerprints(corpus(odd_texts).select("doc_id", "text")).collect()}
+    assert found == {i: _weighted_majority(t) for i, t in odd_texts.items()}
+
+
 def test_fingerprints_of_equal_and_odd_texts(corpus, odd_texts):
     bits = {r["doc_id"]: r["bits"] for r in fingerprints(corpus(odd_texts).select("doc_id", "text")).collect()}
     assert bits[0] == bits[1] == bits[2] == 0 and bits[5] == bits[7] and len(bits) == len(odd_texts)

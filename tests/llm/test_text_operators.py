@@ -191,6 +191,32 @@ def test_shortages_go_to_siblings_first(spark):
     assert {r["s"]: round(r["budget"], 6) for r in rows} == {"x": 10.0, "y": 290.0, "z": 300.0, None: 5.0}
 
 
+def _plain_budgets(leaves: dict[tuple, int], budget: float, epochs: int, depth: int = 0) -> dict[tuple, float]:
+    """Shares ``budget`` among the branches by the root of their tokens; what a full one cannot use goes to the others."""
+    if len(leaves) == 1 and depth == len(next(iter(leaves))):
+        return dict.fromkeys(leaves, budget)
+    tokens = {}
+    for names, n in leaves.items():
+        tokens[names[depth]] = tokens.get(names[depth], 0) + n
+    given = {}
+    while len(given) < len(tokens):
+        rest, weights = budget - sum(given.values()), sum(n ** 0.5 for name, n in tokens.items() if name not in given)
+        full = {name: float(n * epochs) for name, n in tokens.items() if name not in given and rest * n ** 0.5 / weights >= n * epochs}
+        given |= full or {name: rest * n ** 0.5 / weights for name, n in tokens.items() if name not in given}
+    return {leaf: b for name in tokens
+            for leaf, b in _plain_budgets({k: n for k, n in leaves.items() if k[depth] == name}, given[name], epochs, depth + 1).items()}
+
+
+@pytest.mark.parametrize("part", [0.3, 1.5, 2.9])
+def test_budgets_equal_a_plain_version(spark, part):
+    rng = random.Random(part)
+    leaves = {(d, lang, s): rng.choice([3, 50, 1000, 40000]) for d in "ab" for lang in "xyz" for s in "123" if rng.random() < 0.8}
+    supply = spark.createDataFrame([(*names, n) for names, n in leaves.items()], "d string, lang string, s string, tokens long")
+    rows = mixing.leaf_budgets(supply, ["d", "lang", "s"], [F.sqrt("tokens")] * 3, F.col("tokens") * part, 3).collect()
+    want = _plain_budgets(leaves, sum(leaves.values()) * part, 3)
+    assert {(r["d"], r["lang"], r["s"]): r["budget"] for r in rows} == pytest.approx(want)
+
+
 def test_mix_meets_budgets_with_whole_epochs(spark, corpus, odd_texts):
     docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('abcd', 10) AS text", "if(id < 3600, 'big', 'small') AS source", "'kept' AS epoch")
     mixed = mixing.mix(docs, {"source": F.col("source")}, [F.lit(1)], F.col("tokens"), 4, 1)
