@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from cyclewise.functions import birth_year_kind, source_month_of_file, time_format
 from cyclewise.operators.tables import where_parsed
-from cyclewise.session import broadcast_if_small
+from cyclewise.session import broadcast_if_small, enough_partitions
 from cyclewise.sources.rides import TRIP_COLUMNS
 
 
@@ -76,14 +76,21 @@ def late_rows_report(facts: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_by_value(rows: DataFrame) -> DataFrame:
+    """Equal rows side by side, in partitions of a bounded number of rows; coordinates don't count, as -0.0 equals 0.0."""
+    exact = [f.name for f in rows.schema.fields if not isinstance(f.dataType, (DoubleType, FloatType, StructType))]
+    return rows.repartition(enough_partitions(rows.sparkSession, rows.count()), *exact)
+
+
 def repeated_rows_report(rides: DataFrame) -> DataFrame:
     """Per monthly file: deliveries, rows, and exact repeats within its latest delivery.
 
     Rows are first counted per distinct value (all columns, NULL equal to
-    NULL and NaN to NaN); that single shuffle hashes whole rows, so no key
-    is hot.  The per-delivery and per-file steps run on the counts.
+    NULL and NaN to NaN).  They are dealt out beforehand by all columns but
+    the coordinates, so no key is hot and a task holds a bounded number of
+    rows.  The per-delivery and per-file steps run on the counts.
     """
-    distinct_rows = rides.groupBy(*rides.columns).agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = _dealt_by_value(rides).groupBy(*rides.columns).agg(F.count(F.lit(1)).alias("n"))
     per_delivery = distinct_rows.groupBy("source_file", "landed_at").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     g = per_delivery.groupBy("source_file").agg(
@@ -157,9 +164,10 @@ def delivery_corrections(rides: DataFrame) -> DataFrame:
     sides = F.array(
         F.struct(F.when(F.col("repeated"), F.col("landed_at")).alias("landed_at"), F.lit(0).alias("before"), F.lit(1).alias("after")),
         F.struct(F.col("next_at").alias("landed_at"), F.lit(1).alias("before"), F.lit(0).alias("after")))
-    counted = (rides.join(deliveries, ["source_file", "landed_at"])
-               .select("source_file", *TRIP_COLUMNS, F.explode(sides).alias("side"))
-               .where("side.landed_at is not null")
+    compared = (rides.join(deliveries, ["source_file", "landed_at"])
+                .select("source_file", *TRIP_COLUMNS, F.explode(sides).alias("side"))
+                .where("side.landed_at is not null"))
+    counted = (_dealt_by_value(compared)
                .groupBy("source_file", F.col("side.landed_at").alias("landed_at"), *TRIP_COLUMNS)
                .agg(F.sum("side.before").alias("copies_before"), F.sum("side.after").alias("copies_after")))
     return counted.where("copies_before != copies_after")
