@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.functions import haversine_miles
-from cyclewise.session import broadcast_if_small
+from cyclewise.session import broadcast_if_small, enough_partitions
 from cyclewise.operators.reports import with_gaps_filled
 from cyclewise.operators.tables import where_parsed
 
@@ -256,14 +256,16 @@ def station_rebalancing_need(locations: DataFrame, history: DataFrame) -> DataFr
 
     A swing wider than the capacity cannot be ridden out from any starting
     stock, so ``excess`` bikes had to be moved.  Events are summed up within
-    a (station, day) first; only the days are chained per station.
+    a (station, day) first, in tasks of a bounded number of events; only the
+    days are chained per station.
     """
+    parts = enough_partitions(locations.sparkSession, 2 * locations.count())
     events = locations.select(F.explode(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"), F.lit(-1).alias("bikes")),
         F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"), F.lit(1).alias("bikes")),
     )).alias("e")).select("e.*", F.to_date("e.at").alias("flow_date"))
     moments = (where_parsed(events, F.col("station_id").isNotNull() & F.col("at").isNotNull())
-               .repartition("station_id", "flow_date")
+               .repartition(parts, "station_id", "flow_date")
                .groupBy("station_id", "flow_date", "at").agg(F.sum("bikes").alias("bikes")))
     level = F.sum("bikes").over(Window.partitionBy("station_id", "flow_date").orderBy("at"))
     days = moments.withColumn("level", level).groupBy("station_id", "flow_date").agg(

@@ -13,6 +13,7 @@ from frames import assert_same_rows, duck
 
 @pytest.mark.parametrize("job, expected, copies", [
     (trips.repeated_rows_report, sql.REPEATED_ROWS_REPORT, 1),
+    (trips.station_rebalancing_need, sql.STATION_REBALANCING_NEED, 2),
 ])
 def test_partitions_follow_rows(spark, sf0001, monkeypatch, job, expected, copies):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
