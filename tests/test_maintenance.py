@@ -131,3 +131,12 @@ def test_refresh_touches_only_months_delivered_again(spark, scratch):
     assert files() == after
     rows = spark.read.parquet(f"{scratch}/daily_use").select("source_month", "user_type", "trips").collect()
     assert sorted(map(tuple, rows)) == [(201805, "Subscriber", 1), (201806, "Customer", 2), (201806, "Subscriber", 1)]
+
+
+def test_export_cuts_long_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(m, "CSV_ROWS_PER_FILE", 4)
+    m.export_csv(spark.range(0, 10, 1, 1).select(F.col("id").cast("int")), f"{scratch}/csv")
+    back = m.read_csv_export(spark, f"{scratch}/csv", "id int")
+    per_file = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in per_file) == [2, 4, 4]
+    assert sorted(r.id for r in back.collect()) == list(range(10))
