@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cyclewise import session
+from cyclewise.operators import derived, models
 from cyclewise.plans import common as c
 from cyclewise.plans import trips
 from cyclewise.plans import trips_sql as sql
@@ -21,3 +23,13 @@ def test_partitions_follow_rows(spark, sf0001, monkeypatch, job, expected, copie
     result = job(spark, sf0001)
     assert f", {-(-rows * copies // 100)}), REPARTITION_BY_NUM" in result._jdf.queryExecution().toString()
     assert_same_rows(result, duck(sf0001, expected))
+
+
+def test_training_rows_in_bounded_parts(spark, sf0001, monkeypatch):
+    rows = models.labelled_features(derived.feature_table(c.wide(spark, sf0001)))
+    assert models.in_bounded_parts(rows) is rows
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    parts = models.in_bounded_parts(rows)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows.count() and max(sizes) < 200
+    assert parts.exceptAll(rows).count() == 0
