@@ -82,25 +82,21 @@ def read_trip_csv(spark: SparkSession, paths: Sequence[str], header_fields: Sequ
     raw = (spark.read.schema(schema).option("header", True).option("escape", '"')
            .option("multiLine", line_breaks).option("mode", "PERMISSIVE").csv(list(paths)))
 
-    def v(name: str):
-        c = F.col(name)
-        return F.when(c != "", c)
-
     return raw.select(
         source_month_of_file("_metadata.file_name").alias("source_month"),
-        parse_whole_number(v("tripduration"), "bigint").alias("duration_s"),
-        parse_trip_time(v("starttime")).alias("started_at"),
-        parse_trip_time(v("stoptime")).alias("ended_at"),
-        clean_station_id(v("startstationid")).alias("start_station_id"),
-        parse_double(v("startstationlatitude")).alias("start_lat"),
-        parse_double(v("startstationlongitude")).alias("start_lon"),
-        clean_station_id(v("endstationid")).alias("end_station_id"),
-        parse_double(v("endstationlatitude")).alias("end_lat"),
-        parse_double(v("endstationlongitude")).alias("end_lon"),
-        parse_whole_number(v("bikeid"), "bigint").alias("bike_id"),
-        v("usertype").alias("user_type"),
-        parse_whole_number(v("birthyear"), "int").alias("birth_year"),
-        parse_whole_number(v("gender"), "bigint").alias("gender_code"),
+        parse_whole_number("tripduration", "bigint").alias("duration_s"),
+        parse_trip_time("starttime").alias("started_at"),
+        parse_trip_time("stoptime").alias("ended_at"),
+        clean_station_id("startstationid").alias("start_station_id"),
+        parse_double("startstationlatitude").alias("start_lat"),
+        parse_double("startstationlongitude").alias("start_lon"),
+        clean_station_id("endstationid").alias("end_station_id"),
+        parse_double("endstationlatitude").alias("end_lat"),
+        parse_double("endstationlongitude").alias("end_lon"),
+        parse_whole_number("bikeid", "bigint").alias("bike_id"),
+        F.when(F.col("usertype") != "", F.col("usertype")).alias("user_type"),
+        parse_whole_number("birthyear", "int").alias("birth_year"),
+        parse_whole_number("gender", "bigint").alias("gender_code"),
     )
 
 

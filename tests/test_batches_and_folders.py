@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import zipfile
 
 import pandas as pd
@@ -68,6 +69,20 @@ def test_csv_folder_scan_matches_plain_python(spark, sf001, scratch):
     assert_same_rows(got, want[got.columns])
 
 
+def test_csv_typing_is_compiled_and_reads_empty_text_as_null(spark, tmp_path, capsys):
+    """HotSpot never compiles a method of over 8,000 bytes, so rows would be typed by its interpreter."""
+    names = ["tripduration", "starttime", "stoptime", "start station id", "start station latitude", "start station longitude", "end station id",
+             "end station latitude", "end station longitude", "bikeid", "usertype", "birth year", "gender"]
+    (tmp_path / "202001-data.csv").write_text("\n".join([",".join(names), ",".join(['""'] * 13), ",".join([""] * 12 + ["1"]), ",".join(['" "'] * 13)]) + "\n")
+    trips = read_trip_csv_folder(spark, str(tmp_path), line_breaks=True)
+    assert sorted(tuple(r)[1:] for r in trips.fillna("-", ["user_type"]).fillna(0, ["gender_code"]).collect()) == [
+        (*[None] * 10, " ", None, 0), (*[None] * 10, "-", None, 0), (*[None] * 10, "-", None, 1)]
+    capsys.readouterr()
+    trips.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_monthly_location_loads(spark, sf001, scratch):
     rides = read_rides(spark, f"{sf001}/rides.parquet")
     path = f"{scratch}/locations"
